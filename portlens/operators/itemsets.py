@@ -217,3 +217,53 @@ def pair_counts(baskets: DataFrame, items_col: str = "ports") -> DataFrame:
         F.explode(F.slice("items", F.col("p") + 2, F.greatest(F.size("items"), F.lit(1)))).alias("b"),
     )
     return pairs.groupBy("a", "b").agg(F.sum("weight").alias("together"))
+
+
+def grouped_frequent_pairs(baskets: DataFrame, group_col: str, min_percent: float = 1.0,
+                           items_col: str = "ports") -> DataFrame:
+    """Per group, the pairs held by at least ``min_percent``% of that group's rows.
+
+    Same scheme as ``mine_itemsets`` with every step keyed by the group as
+    well: sets are collapsed per (group, set), per-group thresholds come from
+    the collapsed weights, infrequent (group, item)s are removed with a
+    semi-join, and pairs are generated inside rows.  Result: group, items
+    (text order), support.
+    """
+    frac = Fraction(str(min_percent)) / 100
+    num, den = frac.numerator, frac.denominator
+    weighted = materialize(
+        baskets.groupBy(group_col, F.col(items_col).alias("items")).agg(F.count(F.lit(1)).alias("weight"))
+    )
+    thresholds = weighted.groupBy(group_col).agg(F.sum("weight").alias("n")).select(
+        group_col,
+        F.greatest(F.lit(1), ((F.col("n") * num + (den - 1)) / den).cast("bigint")).alias("min_count"),
+    )
+    thresholds = materialize(thresholds)
+    n_groups = thresholds.count()
+    supports = (
+        weighted.select(group_col, "weight", F.explode("items").alias("item"))
+        .groupBy(group_col, "item").agg(F.sum("weight").alias("support"))
+        .join(broadcast_if_small(thresholds, n_groups), group_col)
+        .where(F.col("support") >= F.col("min_count"))
+        .select(group_col, "item")
+    )
+    supports = materialize(supports)
+    n_frequent = supports.count()
+    trimmed = (
+        weighted.select(group_col, "items", "weight", F.explode("items").alias("item"))
+        .join(broadcast_if_small(supports, n_frequent), [group_col, "item"], "left_semi")
+        .groupBy(group_col, "items")
+        .agg(F.first("weight").alias("weight"), F.array_sort(F.collect_list("item")).alias("trimmed"))
+        .where(F.size("trimmed") >= 2)
+    )
+    first = trimmed.select(group_col, "weight", "trimmed", F.posexplode("trimmed").alias("p", "a"))
+    pairs = first.select(
+        group_col, "weight", "a",
+        F.explode(F.slice("trimmed", F.col("p") + 2, F.greatest(F.size("trimmed"), F.lit(1)))).alias("b"),
+    )
+    counted = pairs.groupBy(group_col, "a", "b").agg(F.sum("weight").alias("support"))
+    return (
+        counted.join(broadcast_if_small(thresholds, n_groups), group_col)
+        .where(F.col("support") >= F.col("min_count"))
+        .select(group_col, F.array("a", "b").alias("items"), F.col("support").cast("bigint"))
+    )
