@@ -294,3 +294,17 @@ def profile_scanner_numerics(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:] + [corr, hist, mirai]:
         out = out.unionByName(p)
     return out
+
+
+COUNTRY_ONE_HOT_SQL = f"""
+{_DISTINCT},
+c AS (SELECT id, upper(trim(Country)) AS country FROM profiles),
+cats AS (SELECT country, (row_number() OVER (ORDER BY count(*) DESC, country) - 1)::INTEGER AS country_index
+         FROM c WHERE country IS NOT NULL GROUP BY country),
+n AS (SELECT count(*) AS n FROM cats)
+SELECT c.id, c.country, cats.country_index,
+       CASE WHEN cats.country_index IS NOT NULL THEN
+         list_transform(range(0, (SELECT n - 1 FROM n)), lambda i: CASE WHEN i = cats.country_index THEN 1.0 ELSE 0.0 END)::DOUBLE[]
+       END AS one_hot
+FROM c LEFT JOIN cats USING (country)
+"""
