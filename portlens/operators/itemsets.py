@@ -38,13 +38,15 @@ def percent_min_count(n: int, percent: float = 1.0) -> int:
     return max(1, math.ceil(Fraction(n) * Fraction(str(percent)) / 100))
 
 
-def weighted_sets(baskets: DataFrame, items_col: str = "ports") -> DataFrame:
+def weighted_sets(baskets: DataFrame, items_col: str = "ports", weight_col: str | None = None) -> DataFrame:
     """(items, weight): identical item sets collapsed into one weighted row.
 
     Empty sets are kept (as one row) so that the weights sum to the number of
-    entities without another pass over the input.
+    entities without another pass over the input.  With ``weight_col`` the
+    input rows are already weighted (e.g. a running count per set).
     """
-    return baskets.groupBy(F.col(items_col).alias("items")).agg(F.count(F.lit(1)).alias("weight"))
+    weight = F.sum(weight_col) if weight_col else F.count(F.lit(1))
+    return baskets.groupBy(F.col(items_col).alias("items")).agg(weight.cast("bigint").alias("weight"))
 
 
 def item_supports(weighted: DataFrame) -> DataFrame:
@@ -99,7 +101,8 @@ class MiningResult:
 
 
 def mine_itemsets(baskets: DataFrame, min_count: int | None = None, min_percent: float | None = None,
-                  max_size: int = 3, min_size: int = 2, items_col: str = "ports") -> MiningResult:
+                  max_size: int = 3, min_size: int = 2, items_col: str = "ports",
+                  weight_col: str | None = None) -> MiningResult:
     """Every item set of ``min_size``..``max_size`` items with enough support.
 
     ``baskets`` has one row per entity and an item set (each item once) in
@@ -109,7 +112,7 @@ def mine_itemsets(baskets: DataFrame, min_count: int | None = None, min_percent:
     if (min_count is None) == (min_percent is None):
         raise ValueError("give exactly one of min_count and min_percent")
     spark = baskets.sparkSession
-    weighted = materialize(weighted_sets(baskets, items_col))
+    weighted = materialize(weighted_sets(baskets, items_col, weight_col))
     n = int(weighted.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0])
     if min_count is None:
         min_count = percent_min_count(n, min_percent)
