@@ -43,13 +43,15 @@ def basket(items: Column | str, sep: str = "-", distinct: bool = True) -> Column
 
 
 def in_order_subset(items: Column | str, vocabulary: Sequence[str]) -> Column:
-    """The members of ``items`` that are in ``vocabulary``, in vocabulary order."""
-    arr = _col(items)
+    """The members of ``items`` that are in ``vocabulary``, in vocabulary order.
+
+    One hash-based intersection per row with the vocabulary first (the
+    result keeps the first array's order), so a long basket costs one pass
+    instead of one scan per vocabulary item.
+    """
     if not vocabulary:
         return F.array().cast("array<string>")
-    return F.array_compact(
-        F.array(*[F.when(F.array_contains(arr, v), F.lit(v)) for v in vocabulary])
-    )
+    return F.array_intersect(F.array(*[F.lit(v) for v in vocabulary]), _col(items))
 
 
 def bucketize(

@@ -92,19 +92,18 @@ def numeric_feature(name: str, packets_col: str = "Packets") -> Column:
     return F.col(name).cast("double")
 
 
-def feature_columns(features: list[str], ports_col: str = "ports", packets_col: str = "Packets") -> list[Column]:
-    """Dense double-valued columns for the named features of a profile row."""
-    return [
-        F.array_contains(ports_col, f[len(PORT_PREFIX):]).cast("double") if is_indicator(f)
-        else numeric_feature(f, packets_col)
-        for f in features
-    ]
-
-
-def feature_vector(features: list[str], ports_col: str = "ports", packets_col: str = "Packets") -> Column:
-    """The dense feature array (array<double>) in feature order."""
-    cols = feature_columns(features, ports_col, packets_col)
-    return F.array(*cols) if cols else F.array().cast("array<double>")
+def held_positions(ports_col: str, vocab: list[str]) -> Column:
+    """0-based vocabulary positions of the ports a row holds, in vocabulary order.
+
+    One hash-based ``array_intersect`` per row (the vocabulary first, so the
+    result keeps vocabulary order), then a position lookup for the few ports
+    that remain; cheaper than one membership test per vocabulary port on
+    long baskets.
+    """
+    if not vocab:
+        return F.array().cast("array<int>")
+    v = F.array(*[F.lit(p) for p in vocab])
+    return F.transform(F.array_intersect(v, F.col(ports_col)), lambda p: (F.array_position(v, p) - 1).cast("int"))
 
 
 def prepare(df: DataFrame, features: list[str], ports_col: str = "ports",
@@ -113,17 +112,32 @@ def prepare(df: DataFrame, features: list[str], ports_col: str = "ports",
     (numeric feature values); rows with a null numeric feature are left out."""
     ind = [f[len(PORT_PREFIX):] for f in features if is_indicator(f)]
     num = [f for f in features if not is_indicator(f)]
-    held = (
-        F.array_compact(F.array(*[F.when(F.array_contains(ports_col, p), F.lit(i)) for i, p in enumerate(ind)]))
-        if ind else F.array().cast("array<int>")
-    )
     nums = F.array(*[numeric_feature(f, packets_col) for f in num]) if num else F.array().cast("array<double>")
-    out = df.select("*", held.alias("_held"), nums.alias("_num"))
+    out = df.select("*", held_positions(ports_col, ind).alias("_held"), nums.alias("_num"))
     if num:
         out = out.where(F.forall("_num", lambda v: v.isNotNull()))
     return out
 
 
+def prepared_columns(features: list[str]) -> list[Column]:
+    """Dense double-valued feature columns of a prepared row, in feature order."""
+    cols, i_ind, i_num = [], 0, 0
+    for f in features:
+        if is_indicator(f):
+            cols.append(F.array_contains("_held", F.lit(i_ind)).cast("double"))
+            i_ind += 1
+        else:
+            cols.append(F.element_at("_num", F.lit(i_num + 1)))
+            i_num += 1
+    return cols
+
+
+def feature_vector(features: list[str]) -> Column:
+    """The dense feature array (array<double>) of a prepared row."""
+    cols = prepared_columns(features)
+    return F.array(*cols) if cols else F.array().cast("array<double>")
+
+
 def _lit_vec(values) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
@@ -177,11 +191,14 @@ def assign(df: DataFrame, centres: Centres, out_col: str = "cluster", ports_col:
     return out if keep_prepared else out.drop("_held", "_num")
 
 
-def centroids(assigned: DataFrame, features: list[str], cluster_col: str = "cluster",
-              keys: tuple[str, ...] = (), ports_col: str = "ports",
-              packets_col: str = "Packets") -> DataFrame:
-    """Coordinate-wise mean of members per cluster, as ``centroid`` array<double>."""
-    cols = feature_columns(features, ports_col, packets_col)
+def centroids(prepared: DataFrame, features: list[str], cluster_col: str = "cluster",
+              keys: tuple[str, ...] = ()) -> DataFrame:
+    """Coordinate-wise mean of members per cluster, as ``centroid`` array<double>.
+
+    ``prepared`` rows carry ``_held``/``_num`` (see ``prepare``).
+    """
+    assigned = prepared
+    cols = prepared_columns(features)
     agg = assigned.groupBy(*keys, cluster_col).agg(
         F.count(F.lit(1)).alias("size"), *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)]
     )
@@ -199,10 +216,10 @@ class ClusterStats:
     sq_norms: list[float]
 
 
-def cluster_stats(assigned: DataFrame, features: list[str], cluster_col: str = "cluster",
-                  ports_col: str = "ports", packets_col: str = "Packets") -> ClusterStats:
+def cluster_stats(prepared: DataFrame, features: list[str], cluster_col: str = "cluster") -> ClusterStats:
     """Collect the k-sized statistics the silhouette needs, in one aggregation."""
-    cols = feature_columns(features, ports_col, packets_col)
+    assigned = prepared
+    cols = prepared_columns(features)
     sq = reduce(add, [c * c for c in cols]) if cols else F.lit(0.0)
     rows = (
         assigned.groupBy(cluster_col)
@@ -219,9 +236,8 @@ def cluster_stats(assigned: DataFrame, features: list[str], cluster_col: str = "
     )
 
 
-def with_silhouette(assigned: DataFrame, stats: ClusterStats, features: list[str],
-                    cluster_col: str = "cluster", ports_col: str = "ports",
-                    packets_col: str = "Packets") -> DataFrame:
+def with_silhouette(prepared: DataFrame, stats: ClusterStats, features: list[str],
+                    cluster_col: str = "cluster") -> DataFrame:
     """Add each row's silhouette value (squared Euclidean) as ``silhouette``.
 
     For cluster c with N members, vector sum Y and sum of squared norms P,
@@ -236,7 +252,6 @@ def with_silhouette(assigned: DataFrame, stats: ClusterStats, features: list[str
     bias = [p / n for p, n in zip(stats.sq_norms, sizes)]
     ind_rows = [[1.0 - 2.0 * y[d] / n for y, n in zip(stats.sums, sizes)] for d in ind]
     num_lin = [[-2.0 * y[d] / n for y, n in zip(stats.sums, sizes)] for d in num]
-    prepared = prepare(assigned, features, ports_col, packets_col)
     d = linear_scores(bias, ind_rows, num_lin, [1.0] * len(num))
     ids = F.array(*[F.lit(c) for c in stats.clusters])
     n_vec = F.array(*[F.lit(float(n)) for n in sizes])
@@ -253,12 +268,12 @@ def with_silhouette(assigned: DataFrame, stats: ClusterStats, features: list[str
     return scored.withColumn("silhouette", s).drop("_held", "_num", "_d", "_own", "_n_own", "_a", "_b")
 
 
-def silhouette_score(assigned: DataFrame, features: list[str], cluster_col: str = "cluster",
-                     ports_col: str = "ports", packets_col: str = "Packets") -> tuple[int, float | None]:
-    """(rows, mean silhouette); the mean is None with fewer than two non-empty clusters."""
-    stats = cluster_stats(assigned, features, cluster_col, ports_col, packets_col)
+def silhouette_score(prepared: DataFrame, features: list[str], cluster_col: str = "cluster") -> tuple[int, float | None]:
+    """(rows, mean silhouette) of prepared, assigned rows; the mean is None
+    with fewer than two non-empty clusters."""
+    stats = cluster_stats(prepared, features, cluster_col)
     n = sum(stats.sizes)
     if len(stats.clusters) < 2:
         return n, None
-    scored = with_silhouette(assigned, stats, features, cluster_col, ports_col, packets_col)
+    scored = with_silhouette(prepared, stats, features, cluster_col)
     return n, float(scored.agg(F.avg("silhouette")).first()[0])

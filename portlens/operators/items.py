@@ -75,7 +75,11 @@ def containing(baskets: DataFrame, items: Sequence[str], items_col: str = "ports
 
 
 def indicators(items: str | F.Column, vocab: Sequence[str], dtype: str = "int") -> F.Column:
-    """Array of 0/1 membership flags, one per vocabulary item in order."""
+    """Array of 0/1 membership flags, one per vocabulary item in order.
+
+    Pass the row's items already cut to the vocabulary (``in_order_subset``,
+    in a previous ``select``) so each test scans a handful of items.
+    """
     col = F.col(items) if isinstance(items, str) else items
     if not vocab:
         return F.array().cast(f"array<{dtype}>")

@@ -316,3 +316,36 @@ SELECT a.port AS port_a, b.port AS port_b, coalesce(t.together, 0)::BIGINT AS to
 FROM vocab a JOIN vocab b ON a.rank < b.rank
 LEFT JOIN together t ON t.port_a = a.port AND t.port_b = b.port
 """
+
+
+def _sets_sql(min_count_sql: str, label_filter: str = "") -> str:
+    """DuckDB: frequent pairs and triples (items by support, size, support) by brute force."""
+    base = PROFILE_BASKETS_CTE
+    if label_filter:
+        base = base.replace(
+            "profiles AS (SELECT DISTINCT * FROM scanner_profiles)",
+            f"profiles AS (SELECT DISTINCT * FROM scanner_profiles WHERE {label_filter})",
+        )
+    return f"""
+WITH {base},
+minc AS (SELECT {min_count_sql} AS m),
+fp AS (SELECT port, profiles AS s FROM port_counts, minc WHERE profiles >= m),
+fe AS (SELECT e.id, e.port, fp.s FROM exploded e JOIN fp USING (port)),
+pairs AS (
+  SELECT [struct_pack(k := -x.s, p := x.port), struct_pack(k := -y.s, p := y.port)] AS ks, count(*)::BIGINT AS support
+  FROM fe x JOIN fe y ON x.id = y.id AND x.port < y.port GROUP BY ALL
+),
+triples AS (
+  SELECT [struct_pack(k := -x.s, p := x.port), struct_pack(k := -y.s, p := y.port),
+          struct_pack(k := -z.s, p := z.port)] AS ks, count(*)::BIGINT AS support
+  FROM fe x JOIN fe y ON x.id = y.id AND x.port < y.port
+            JOIN fe z ON z.id = x.id AND y.port < z.port GROUP BY ALL
+),
+sets AS (SELECT ks, 2 AS size, support FROM pairs UNION ALL SELECT ks, 3, support FROM triples)
+SELECT list_transform(list_sort(ks), lambda q: q.p) AS items, size::INTEGER AS size, support
+FROM sets, minc WHERE support >= m
+"""
+
+
+MINE_PORT_SETS_SQL = _sets_sql(str(MINE_MIN_COUNT))
+MIRAI_PORT_SETS_SQL = _sets_sql("(SELECT CAST(ceil(count(*) / 100.0) AS BIGINT) FROM baskets)", "mirai")

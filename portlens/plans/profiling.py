@@ -10,7 +10,7 @@ from portlens.functions.columns import PACKET_SPLITS, basket, bucketize, normali
 from portlens.operators.profiles import daily_counts, failed_rules, scanner_rollup
 from portlens.operators.stats import bucket_counts, correlations, describe, histogram
 from portlens.plans.common import PACKETS_BUCKET_SQL, PROFILE_BASKETS_CTE, profiles
-from portlens.session import broadcast_if_small, output_dir
+from portlens.session import broadcast_if_small, materialize, output_dir
 from portlens.sources.sinks import write_table
 from portlens.sources.tables import distinct_profiles, profile_baskets
 
@@ -199,9 +199,9 @@ def validate_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     raw = profiles(spark, tables_dir).withColumn("ports", basket("ports_scanned_str"))
     flagged = raw.select("*", failed_rules("ports").alias("rules")).where(F.size("rules") > 0)
-    quarantine = flagged.drop("ports").dropDuplicates(["id"])
+    quarantine = materialize(flagged.drop("ports").dropDuplicates(["id"]))
     write_table(quarantine, output_dir(spark, "validate_profiles", out_dir))
-    return flagged.select("id", F.explode("rules").alias("rule")).distinct()
+    return quarantine.select("id", F.explode("rules").alias("rule"))
 
 
 VALIDATE_PROFILES_SQL = f"""

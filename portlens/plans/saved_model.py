@@ -46,7 +46,7 @@ def _assigned(spark: SparkSession, tables_dir: str, models=MODELS, extra: tuple[
     """Per model, the distinct profiles labelled with their nearest saved centre."""
     centres = load_models(spark, tables_dir, models)
     base = _scoring_input(spark, tables_dir, *extra)
-    out = {m: assign(base, c).withColumn("model", F.lit(m)) for m, c in centres.items()}
+    out = {m: assign(base, c, keep_prepared=True).withColumn("model", F.lit(m)) for m, c in centres.items()}
     return centres, out
 
 
