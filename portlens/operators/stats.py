@@ -54,12 +54,19 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def pearson(x: str, y: str) -> F.Column:
     """Pearson r over rows where both are non-null; null when undefined.
 
-    Built from regression sums so that a constant side gives null instead
-    of a division error, and clamped to [-1, 1] against rounding.
+    Undefined means fewer than two pairs or a constant side.  Constancy is
+    tested exactly (min == max over the pairs): the running sums of a
+    constant column need not come out exactly zero.  Built from regression
+    sums with ``try_divide`` so no input raises, and clamped to [-1, 1]
+    against rounding.
     """
     xx, yy = F.col(x).cast("double"), F.col(y).cast("double")
+    both = xx.isNotNull() & yy.isNotNull()
+    x_varies = F.min(F.when(both, xx)) < F.max(F.when(both, xx))
+    y_varies = F.min(F.when(both, yy)) < F.max(F.when(both, yy))
     r = F.try_divide(F.regr_sxy(yy, xx), F.sqrt(F.regr_sxx(yy, xx) * F.regr_syy(yy, xx)))
-    return F.when(F.regr_count(yy, xx) >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return F.when((F.regr_count(yy, xx) >= 2) & x_varies & y_varies,
+                  F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -60,8 +60,8 @@ def numeric_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
 NUMERIC_CORRELATIONS_SQL = f"{_DISTINCT} " + " UNION ALL ".join(
     f"""SELECT '{x}' AS x, '{y}' AS y, count(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)::BIGINT AS pairs,
        CASE WHEN count(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) >= 2
-                 AND var_pop({x}) FILTER (WHERE {y} IS NOT NULL) > 0
-                 AND var_pop({y}) FILTER (WHERE {x} IS NOT NULL) > 0
+                 AND min({x}) FILTER (WHERE {y} IS NOT NULL) < max({x}) FILTER (WHERE {y} IS NOT NULL)
+                 AND min({y}) FILTER (WHERE {x} IS NOT NULL) < max({y}) FILTER (WHERE {x} IS NOT NULL)
             THEN greatest(-1.0, least(1.0, corr({y}, {x}))) END AS r
        FROM profiles"""
     for x, y in CORRELATION_PAIRS
