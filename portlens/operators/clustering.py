@@ -92,40 +92,50 @@ def numeric_feature(name: str, packets_col: str = "Packets") -> Column:
     return F.col(name).cast("double")
 
 
-def held_positions(ports_col: str, vocab: list[str]) -> Column:
-    """0-based vocabulary positions of the ports a row holds, in vocabulary order.
+def held_ports(ports_col: str, vocab: list[str]) -> Column:
+    """The vocabulary ports a row holds, in vocabulary order.
 
-    One hash-based ``array_intersect`` per row (the vocabulary first, so the
-    result keeps vocabulary order), then a position lookup for the few ports
-    that remain; cheaper than one membership test per vocabulary port on
-    long baskets.
+    One hash-based ``array_intersect`` per row with the vocabulary first (the
+    result keeps the first array's order): one pass over a long basket
+    instead of one scan per vocabulary port.
     """
     if not vocab:
-        return F.array().cast("array<int>")
-    v = F.array(*[F.lit(p) for p in vocab])
-    return F.transform(F.array_intersect(v, F.col(ports_col)), lambda p: (F.array_position(v, p) - 1).cast("int"))
+        return F.array().cast("array<string>")
+    return F.array_intersect(F.array(*[F.lit(p) for p in vocab]), F.col(ports_col))
 
 
 def prepare(df: DataFrame, features: list[str], ports_col: str = "ports",
             packets_col: str = "Packets") -> DataFrame:
-    """Add ``_held`` (0-based positions of held indicator features) and ``_num``
-    (numeric feature values); rows with a null numeric feature are left out."""
+    """Add the scoring key of each row: ``_hp`` (held vocabulary ports, in
+    vocabulary order) and ``_num`` (numeric feature values).  Rows with a
+    null numeric feature are left out.  Both are plain expressions, so this
+    step stays in generated code."""
     ind = [f[len(PORT_PREFIX):] for f in features if is_indicator(f)]
-    num = [f for f in features if not is_indicator(f)]
-    nums = F.array(*[numeric_feature(f, packets_col) for f in num]) if num else F.array().cast("array<double>")
-    out = df.select("*", held_positions(ports_col, ind).alias("_held"), nums.alias("_num"))
+    num = [numeric_feature(f, packets_col) for f in features if not is_indicator(f)]
+    nums = F.array(*num) if num else F.array().cast("array<double>")
+    out = df.select("*", held_ports(ports_col, ind).alias("_hp"), nums.alias("_num"))
     if num:
-        out = out.where(F.forall("_num", lambda v: v.isNotNull()))
+        out = out.where(reduce(lambda a, b: a & b, [c.isNotNull() for c in num]))
     return out
 
 
+def with_positions(prepared: DataFrame, features: list[str]) -> DataFrame:
+    """Add ``_held``: 0-based vocabulary positions of the held ports."""
+    vocab = [f[len(PORT_PREFIX):] for f in features if is_indicator(f)]
+    if not vocab:
+        return prepared.withColumn("_held", F.array().cast("array<int>"))
+    v = F.array(*[F.lit(p) for p in vocab])
+    return prepared.withColumn(
+        "_held", F.transform("_hp", lambda p: (F.array_position(v, p) - 1).cast("int"))
+    )
+
+
 def prepared_columns(features: list[str]) -> list[Column]:
     """Dense double-valued feature columns of a prepared row, in feature order."""
-    cols, i_ind, i_num = [], 0, 0
+    cols, i_num = [], 0
     for f in features:
         if is_indicator(f):
-            cols.append(F.array_contains("_held", F.lit(i_ind)).cast("double"))
-            i_ind += 1
+            cols.append(F.array_contains("_hp", F.lit(f[len(PORT_PREFIX):])).cast("double"))
         else:
             cols.append(F.element_at("_num", F.lit(i_num + 1)))
             i_num += 1
@@ -185,22 +195,56 @@ def nearest_centre(centres: Centres) -> Column:
 
 def assign(df: DataFrame, centres: Centres, out_col: str = "cluster", ports_col: str = "ports",
            packets_col: str = "Packets", keep_prepared: bool = False) -> DataFrame:
-    """Label each row with its nearest centre (rows with a null numeric feature are left out)."""
+    """Label each row with its nearest centre (rows with a null numeric feature are left out).
+
+    Evaluates the distances on every row; for large batches prefer
+    ``score_patterns``, which evaluates them once per distinct scoring key.
+    """
     prepared = prepare(df, centres.features, ports_col, packets_col)
-    out = prepared.withColumn(out_col, nearest_centre(centres).cast("int"))
-    return out if keep_prepared else out.drop("_held", "_num")
+    return assign_prepared(prepared, centres, out_col, keep_prepared)
+
+
+def assign_prepared(prepared: DataFrame, centres: Centres, out_col: str = "cluster",
+                    keep_prepared: bool = False) -> DataFrame:
+    """Nearest centre of rows that already carry ``_hp`` and ``_num``."""
+    out = with_positions(prepared, centres.features).withColumn(out_col, nearest_centre(centres).cast("int"))
+    out = out.drop("_held")
+    return out if keep_prepared else out.drop("_hp", "_num")
+
+
+def score_patterns(prepared: DataFrame, centres: Centres, keys: tuple[str, ...] = (),
+                   aggs: tuple = ()) -> DataFrame:
+    """Assign distinct scoring keys instead of rows.
+
+    Profiles repeat heavily in (held vocabulary ports, numeric features), so
+    rows are first pre-aggregated per key (and ``keys``), map-side, into
+    ``_n`` rows plus ``aggs``; the distances are then evaluated once per
+    distinct key.  Result: ``_hp``, ``_num``, ``keys``, ``_n``, ``aggs``,
+    ``cluster``.
+    """
+    patterns = prepared.groupBy("_hp", "_num", *keys).agg(F.count(F.lit(1)).alias("_n"), *aggs)
+    return assign_prepared(patterns, centres, keep_prepared=True)
+
+
+def attach(prepared: DataFrame, scored_keys: DataFrame, n_keys: int) -> DataFrame:
+    """Give prepared rows the cluster of their scoring key (a size-checked broadcast join)."""
+    from portlens.session import broadcast_if_small
+
+    lookup = scored_keys.select("_hp", "_num", "cluster").distinct()
+    return prepared.join(broadcast_if_small(lookup, n_keys), ["_hp", "_num"])
 
 
 def centroids(prepared: DataFrame, features: list[str], cluster_col: str = "cluster",
-              keys: tuple[str, ...] = ()) -> DataFrame:
+              keys: tuple[str, ...] = (), weight_col: str | None = None) -> DataFrame:
     """Coordinate-wise mean of members per cluster, as ``centroid`` array<double>.
 
-    ``prepared`` rows carry ``_held``/``_num`` (see ``prepare``).
+    ``prepared`` rows carry ``_hp``/``_num`` (see ``prepare``); with
+    ``weight_col`` each row stands for that many members.
     """
-    assigned = prepared
     cols = prepared_columns(features)
-    agg = assigned.groupBy(*keys, cluster_col).agg(
-        F.count(F.lit(1)).alias("size"), *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)]
+    w = F.col(weight_col) if weight_col else F.lit(1)
+    agg = prepared.groupBy(*keys, cluster_col).agg(
+        F.sum(w).alias("size"), *[(F.sum(c * w) / F.sum(w)).alias(f"_m{i}") for i, c in enumerate(cols)]
     )
     vec = F.array(*[F.col(f"_m{i}") for i in range(len(cols))]) if cols else F.array().cast("array<double>")
     return agg.select(*keys, cluster_col, "size", vec.alias("centroid"))
@@ -216,15 +260,16 @@ class ClusterStats:
     sq_norms: list[float]
 
 
-def cluster_stats(prepared: DataFrame, features: list[str], cluster_col: str = "cluster") -> ClusterStats:
+def cluster_stats(prepared: DataFrame, features: list[str], cluster_col: str = "cluster",
+                  weight_col: str | None = None) -> ClusterStats:
     """Collect the k-sized statistics the silhouette needs, in one aggregation."""
-    assigned = prepared
     cols = prepared_columns(features)
+    w = F.col(weight_col) if weight_col else F.lit(1)
     sq = reduce(add, [c * c for c in cols]) if cols else F.lit(0.0)
     rows = (
-        assigned.groupBy(cluster_col)
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(sq).alias("_p"),
-             *[F.sum(c).alias(f"_s{i}") for i, c in enumerate(cols)])
+        prepared.groupBy(cluster_col)
+        .agg(F.sum(w).alias("_n"), F.sum(sq * w).alias("_p"),
+             *[F.sum(c * w).alias(f"_s{i}") for i, c in enumerate(cols)])
         .orderBy(cluster_col)
         .collect()
     )
@@ -252,6 +297,7 @@ def with_silhouette(prepared: DataFrame, stats: ClusterStats, features: list[str
     bias = [p / n for p, n in zip(stats.sq_norms, sizes)]
     ind_rows = [[1.0 - 2.0 * y[d] / n for y, n in zip(stats.sums, sizes)] for d in ind]
     num_lin = [[-2.0 * y[d] / n for y, n in zip(stats.sums, sizes)] for d in num]
+    prepared = with_positions(prepared, features)
     d = linear_scores(bias, ind_rows, num_lin, [1.0] * len(num))
     ids = F.array(*[F.lit(c) for c in stats.clusters])
     n_vec = F.array(*[F.lit(float(n)) for n in sizes])
@@ -265,15 +311,25 @@ def with_silhouette(prepared: DataFrame, stats: ClusterStats, features: list[str
          .when(F.col("_a") < F.col("_b"), F.lit(1.0) - F.col("_a") / F.col("_b"))
          .when(F.col("_a") > F.col("_b"), F.col("_b") / F.col("_a") - F.lit(1.0))
          .otherwise(F.lit(0.0)))
-    return scored.withColumn("silhouette", s).drop("_held", "_num", "_d", "_own", "_n_own", "_a", "_b")
+    return scored.withColumn("silhouette", s).drop("_held", "_d", "_own", "_n_own", "_a", "_b")
 
 
-def silhouette_score(prepared: DataFrame, features: list[str], cluster_col: str = "cluster") -> tuple[int, float | None]:
+def silhouette_score(prepared: DataFrame, features: list[str], cluster_col: str = "cluster",
+                     weight_col: str | None = None) -> tuple[int, float | None]:
     """(rows, mean silhouette) of prepared, assigned rows; the mean is None
-    with fewer than two non-empty clusters."""
-    stats = cluster_stats(prepared, features, cluster_col)
+    with fewer than two non-empty clusters.
+
+    Rows are first collapsed per (scoring key, cluster): members with equal
+    features share their silhouette value, so it is evaluated once per key.
+    """
+    w = F.col(weight_col) if weight_col else F.lit(1)
+    keyed = prepared.groupBy("_hp", "_num", cluster_col).agg(F.sum(w).alias("_w")).cache()
+    stats = cluster_stats(keyed, features, cluster_col, "_w")
     n = sum(stats.sizes)
     if len(stats.clusters) < 2:
+        keyed.unpersist()
         return n, None
-    scored = with_silhouette(prepared, stats, features, cluster_col)
-    return n, float(scored.agg(F.avg("silhouette")).first()[0])
+    scored = with_silhouette(keyed, stats, features, cluster_col)
+    value = scored.agg(F.sum(F.col("silhouette") * F.col("_w")) / F.sum("_w")).first()[0]
+    keyed.unpersist()
+    return n, float(value)

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from portlens.functions.columns import normalized_country, session_day
 from portlens.operators.clustering import (
-    Centres, assign, centroids, cluster_stats, load_centres, with_silhouette,
+    Centres, attach, centroids, cluster_stats, load_centres, prepare, score_patterns, with_silhouette,
 )
 from portlens.operators.reports import breakdown, flag_clusters, label_ratio, notable_items
 from portlens.plans.common import PACKETS_BUCKET_SQL, PROFILE_BASKETS_CTE, profiles
-from portlens.session import materialize, output_dir
+from portlens.session import broadcast_if_small, materialize, output_dir
 from portlens.sources.sinks import write_report, write_table
 from portlens.sources.tables import distinct_profiles, profile_baskets, read_table
 
@@ -41,15 +41,35 @@ def _scoring_input(spark: SparkSession, tables_dir: str, *extra: str) -> DataFra
     return materialize(profile_baskets(profiles(spark, tables_dir), "Packets", *extra))
 
 
-def _assigned(spark: SparkSession, tables_dir: str, models=MODELS, extra: tuple[str, ...] = ()
-              ) -> tuple[dict[str, Centres], dict[str, DataFrame]]:
-    """Per model, the distinct profiles labelled with their nearest saved centre."""
+def _scored(spark: SparkSession, tables_dir: str, models=MODELS, keys: tuple[str, ...] = (),
+            aggs: tuple = (), extra: tuple[str, ...] = ()) -> tuple[dict[str, Centres], dict[str, DataFrame]]:
+    """Per model, distinct profiles pre-aggregated per scoring key (and
+    ``keys``) and assigned to their nearest saved centre (see
+    ``score_patterns``): the distance work is per distinct key, not per row."""
     centres = load_models(spark, tables_dir, models)
     base = _scoring_input(spark, tables_dir, *extra)
-    out = {m: assign(base, c, keep_prepared=True).withColumn("model", F.lit(m)) for m, c in centres.items()}
+    if "country" in keys:
+        base = base.withColumn("country", normalized_country("Country"))
+    out = {}
+    for m, c in centres.items():
+        scored = score_patterns(prepare(base, c.features), c, keys, aggs)
+        out[m] = materialize(scored.withColumn("model", F.lit(m)))
     return centres, out
 
 
+def _assigned_rows(spark: SparkSession, tables_dir: str, models=MODELS, extra: tuple[str, ...] = ()
+                   ) -> dict[str, DataFrame]:
+    """Per model, every distinct profile with its cluster (scored per key, then joined back)."""
+    centres = load_models(spark, tables_dir, models)
+    base = _scoring_input(spark, tables_dir, *extra)
+    out = {}
+    for m, c in centres.items():
+        prepared = prepare(base, c.features)
+        keys = materialize(score_patterns(prepared, c))
+        out[m] = attach(prepared, keys, keys.count()).withColumn("model", F.lit(m))
+    return out
+
+
 def _union(frames) -> DataFrame:
     frames = list(frames)
     out = frames[0]
@@ -60,7 +80,7 @@ def _union(frames) -> DataFrame:
 
 def assign_saved_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(model, id, cluster): each profile's nearest saved centre under each model."""
-    _, assigned = _assigned(spark, tables_dir)
+    assigned = _assigned_rows(spark, tables_dir)
     return _union(a.select("model", "id", "cluster") for a in assigned.values())
 
 
@@ -97,9 +117,9 @@ ASSIGN_SAVED_CENTRES_SQL = f"WITH {ASSIGNED_CTE} SELECT model, id, cluster::INTE
 
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(model, cluster, size) for every non-empty cluster of each saved model."""
-    _, assigned = _assigned(spark, tables_dir)
+    _, scored = _scored(spark, tables_dir)
     return _union(
-        a.groupBy("model", "cluster").agg(F.count(F.lit(1)).alias("size")) for a in assigned.values()
+        a.groupBy("model", "cluster").agg(F.sum("_n").alias("size")) for a in scored.values()
     )
 
 
@@ -109,10 +129,10 @@ SELECT model, cluster::INTEGER AS cluster, count(*)::BIGINT AS size FROM assigne
 
 def cluster_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean feature vector of each non-empty cluster's members, per saved model."""
-    centres, assigned = _assigned(spark, tables_dir)
+    centres, scored = _scored(spark, tables_dir)
     return _union(
-        centroids(a, centres[m].features, keys=("model",)).select("model", "cluster", "centroid")
-        for m, a in assigned.items()
+        centroids(a, centres[m].features, keys=("model",), weight_col="_n").select("model", "cluster", "centroid")
+        for m, a in scored.items()
     )
 
 
@@ -126,18 +146,18 @@ SELECT model, cluster::INTEGER AS cluster, list(v ORDER BY position) AS centroid
 
 def silhouette_saved_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(model, profiles, silhouette) of the clustering each saved model induces."""
-    centres, assigned = _assigned(spark, tables_dir)
+    centres, scored = _scored(spark, tables_dir)
     rows = []
-    for m, a in assigned.items():
+    for m, a in scored.items():
         feats = centres[m].features
-        stats = cluster_stats(a, feats)
+        stats = cluster_stats(a, feats, weight_col="_n")
         n = sum(stats.sizes)
         if len(stats.clusters) < 2:
             rows.append(spark.createDataFrame([(m, n, None)], "model string, profiles bigint, silhouette double"))
             continue
-        scored = with_silhouette(a, stats, feats)
-        rows.append(scored.agg(F.lit(m).alias("model"), F.count(F.lit(1)).alias("profiles"),
-                               F.avg("silhouette").alias("silhouette")))
+        s = with_silhouette(a, stats, feats)
+        rows.append(s.agg(F.lit(m).alias("model"), F.sum("_n").cast("bigint").alias("profiles"),
+                          (F.sum(F.col("silhouette") * F.col("_n")) / F.sum("_n")).alias("silhouette")))
     return _union(rows)
 
 
@@ -173,12 +193,23 @@ FROM s GROUP BY s.model"""
 
 def cluster_label_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per non-empty cluster of each saved model: size, Mirai count and ratio."""
-    _, assigned = _assigned(spark, tables_dir, extra=("mirai",))
-    return _union(label_ratio(a, keys=("model",)) for a in assigned.values()).select(
+    return _union(_ratios(spark, tables_dir)[1].values()).select(
         "model", "cluster", "size", "label_count", "label_ratio"
     )
 
 
+def _ratios(spark: SparkSession, tables_dir: str) -> tuple[dict[str, Centres], dict[str, DataFrame]]:
+    centres, scored = _scored(spark, tables_dir, aggs=(F.count_if(F.col("mirai")).alias("_label"),),
+                              extra=("mirai",))
+    ratios = {
+        m: a.groupBy("model", "cluster")
+        .agg(F.sum("_n").alias("size"), F.sum("_label").alias("label_count"))
+        .withColumn("label_ratio", F.col("label_count") / F.col("size"))
+        for m, a in scored.items()
+    }
+    return centres, ratios
+
+
 CLUSTER_LABEL_RATIO_SQL = f"""WITH {ASSIGNED_CTE}
 SELECT model, cluster::INTEGER AS cluster, count(*)::BIGINT AS size,
        count(*) FILTER (WHERE mirai)::BIGINT AS label_count,
@@ -199,8 +230,8 @@ def flagged_clusters(spark: SparkSession, tables_dir: str, min_ratio: float = 0.
     Also writes one headed CSV per model (``model=<name>``) with a column per
     feature holding the saved centre's coordinates.
     """
-    centres, assigned = _assigned(spark, tables_dir, extra=("mirai",))
-    ratios = _union(label_ratio(a, keys=("model",)) for a in assigned.values())
+    centres, by_model = _ratios(spark, tables_dir)
+    ratios = _union(by_model.values())
     flagged = flag_clusters(ratios, _centre_table(spark, centres), min_ratio, keys=("model",))
     flagged = flagged.select("model", "cluster", "size", "label_count", "label_ratio", "center").cache()
     path = output_dir(spark, "flagged_clusters", out_dir)
@@ -223,10 +254,9 @@ FROM r JOIN c USING (model, cluster) WHERE r.label_ratio > 0.2"""
 
 def cluster_country_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members of each cluster of each saved model per normalised country."""
-    _, assigned = _assigned(spark, tables_dir, extra=("Country",))
+    _, scored = _scored(spark, tables_dir, keys=("country",), extra=("Country",))
     return _union(
-        breakdown(a.withColumn("country", normalized_country("Country")), "country", keys=("model",))
-        for a in assigned.values()
+        a.groupBy("model", "cluster", "country").agg(F.sum("_n").alias("members")) for a in scored.values()
     ).select("model", "cluster", "country", "members")
 
 
@@ -237,7 +267,7 @@ FROM members GROUP BY ALL"""
 
 def notable_cluster_ports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to three ports held by at least half of each cluster's members."""
-    _, assigned = _assigned(spark, tables_dir)
+    assigned = _assigned_rows(spark, tables_dir)
     return _union(notable_items(a, keys=("model",)) for a in assigned.values()).select(
         "model", "cluster", "rank", "port", "share"
     )
@@ -265,10 +295,11 @@ def cluster_members(spark: SparkSession, tables_dir: str, cluster: int = 2,
     from portlens.functions.columns import basket
 
     centres = load_models(spark, tables_dir, (model,))[model]
-    raw = profiles(spark, tables_dir).select(
+    raw = prepare(profiles(spark, tables_dir).select(
         "id", "src_ip", "Country", "mirai", "Packets", basket("ports_scanned_str").alias("ports")
-    )
-    hits = assign(raw, centres).where(F.col("cluster") == cluster)
+    ), centres.features).cache()
+    keys = materialize(score_patterns(raw, centres).where(F.col("cluster") == cluster))
+    hits = raw.join(broadcast_if_small(keys.select("_hp", "_num"), keys.count()), ["_hp", "_num"], "left_semi")
     return distinct_profiles(hits, "src_ip", "Country", "mirai", "Packets")
 
 
@@ -298,7 +329,9 @@ def score_profiles_by_day(spark: SparkSession, tables_dir: str, day: str | None
         "id", "Packets", "mirai", session_day("first_seen").alias("day"),
         basket("ports_scanned_str").alias("ports"),
     )
-    scored = assign(d, centres).select("day", "id", "cluster", "mirai")
+    prepared = prepare(d, centres.features)
+    keys = materialize(score_patterns(prepared, centres))
+    scored = attach(prepared, keys, keys.count()).select("day", "id", "cluster", "mirai")
     path = output_dir(spark, "score_profiles_by_day", out_dir)
     write_table(scored, path, partition_by=("day",), dynamic_overwrite=True)
     return spark.read.parquet(path).select("day", "id", "cluster", "mirai")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,12 +54,17 @@ def output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> st
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    A reliable checkpoint in the shared checkpoint folder: later passes read
-    the written rows instead of recomputing the scan and shuffles, and a lost
-    executor does not force a recompute from the source.
+    Writes the rows as a Parquet table under the shared checkpoint folder
+    and reads it back: later passes scan the written columns instead of
+    recomputing scans and shuffles, a lost executor does not force a
+    recompute from the source, and the optimizer sees the table's real size
+    (which drives its broadcast decisions).  One write pass, unlike an eager
+    ``checkpoint()`` of an uncached plan, which computes the plan twice.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "portlens-tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

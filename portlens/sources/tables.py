@@ -83,13 +83,17 @@ def read_profiles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 def distinct_profiles(profiles: DataFrame, *columns: str) -> DataFrame:
     """One row per profile id, keeping ``columns`` (all when none are given).
 
-    Repeated deliveries are whole-row copies, so any copy will do.  Project
-    first: only the columns a job needs travel through the shuffle on ``id``.
+    Repeated deliveries are whole-row copies, so removing duplicate rows of
+    the projection is removing duplicate ids.  Project first: only the
+    columns a job needs travel through the shuffle.  ``distinct`` plans as a
+    hash aggregate with map-side combining even when the kept columns are
+    strings (keeping "the first row per id" would need a sort-based
+    aggregate).
     """
     if columns:
         keep = ["id"] + [c for c in columns if c != "id"]
         profiles = profiles.select(*keep)
-    return profiles.dropDuplicates(["id"])
+    return profiles.distinct()
 
 
 def profile_baskets(profiles: DataFrame, *extra: str, items_col: str = "ports") -> DataFrame:
