@@ -349,3 +349,38 @@ FROM sets, minc WHERE support >= m
 
 MINE_PORT_SETS_SQL = _sets_sql(str(MINE_MIN_COUNT))
 MIRAI_PORT_SETS_SQL = _sets_sql("(SELECT CAST(ceil(count(*) / 100.0) AS BIGINT) FROM baskets)", "mirai")
+
+
+def service_category_label_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service category: profiles scanning any of its ports, and their Mirai share.
+
+    Ports are matched to ``port_services`` by exact text (a fixed lookup,
+    counted before it is broadcast); a profile counts once per category
+    however many of its ports fall in it.  Unnamed ports have no category.
+    """
+    from portlens.session import broadcast_if_small
+    from portlens.sources.tables import read_table
+
+    lookup = read_table(spark, tables_dir, "port_services").select("port", "category").distinct().cache()
+    n_lookup = lookup.count()
+    b = baskets(spark, tables_dir, "mirai")
+    per_profile = (
+        b.select("id", "mirai", F.explode("ports").alias("port"))
+        .join(broadcast_if_small(lookup, n_lookup), "port")
+        .select("id", "mirai", "category")
+        .distinct()
+    )
+    g = per_profile.groupBy("category").agg(
+        F.count(F.lit(1)).alias("profiles"), F.count_if(F.col("mirai")).alias("mirai_profiles")
+    )
+    return g.withColumn("ratio", F.col("mirai_profiles") / F.col("profiles"))
+
+
+SERVICE_CATEGORY_LABEL_RATIO_SQL = f"""
+WITH {PROFILE_BASKETS_CTE},
+lk AS (SELECT DISTINCT port, category FROM port_services),
+pc AS (SELECT DISTINCT e.id, p.mirai, lk.category FROM exploded e JOIN lk USING (port) JOIN profiles p USING (id))
+SELECT category, count(*)::BIGINT AS profiles, count(*) FILTER (WHERE mirai)::BIGINT AS mirai_profiles,
+       count(*) FILTER (WHERE mirai) / count(*) AS ratio
+FROM pc GROUP BY category
+"""

@@ -308,3 +308,34 @@ SELECT c.id, c.country, cats.country_index,
        END AS one_hot
 FROM c LEFT JOIN cats USING (country)
 """
+
+
+PROFILE_SCANNER_NUMERICS_SQL = f"""
+{_DISTINCT},
+summ AS (
+  SELECT m.metric, s.subject,
+    CASE m.metric
+      WHEN 'count' THEN CASE s.subject WHEN 'Packets' THEN count(Packets) ELSE count(numports) END
+      WHEN 'mean' THEN CASE s.subject WHEN 'Packets' THEN avg(Packets) ELSE avg(numports) END
+      WHEN 'stddev' THEN CASE s.subject WHEN 'Packets' THEN
+             (CASE WHEN count(Packets) >= 2 THEN stddev_samp(Packets) END)
+           ELSE (CASE WHEN count(numports) >= 2 THEN stddev_samp(numports) END) END
+      WHEN 'min' THEN CASE s.subject WHEN 'Packets' THEN min(Packets) ELSE min(numports) END
+      ELSE CASE s.subject WHEN 'Packets' THEN max(Packets) ELSE max(numports) END
+    END::DOUBLE AS value
+  FROM profiles,
+       (VALUES ('count'), ('mean'), ('stddev'), ('min'), ('max')) m(metric),
+       (VALUES ('Packets'), ('numports')) s(subject)
+  GROUP BY m.metric, s.subject
+),
+corr AS (
+  SELECT 'corr' AS metric, x || '~' || y AS subject, r AS value FROM ({NUMERIC_CORRELATIONS_SQL.replace(_DISTINCT, "WITH profiles AS (SELECT DISTINCT * FROM scanner_profiles)")})
+),
+hist AS (
+  SELECT 'hist' AS metric, 'bin' || bin AS subject, profiles::DOUBLE AS value FROM ({PACKETS_HISTOGRAM_SQL})
+)
+SELECT * FROM summ
+UNION ALL SELECT * FROM corr
+UNION ALL SELECT * FROM hist
+UNION ALL SELECT 'mirai', 'true', (count(*) FILTER (WHERE mirai))::DOUBLE FROM profiles
+"""

@@ -340,3 +340,34 @@ def score_profiles_by_day(spark: SparkSession, tables_dir: str, day: str | None
 SCORE_PROFILES_BY_DAY_SQL = f"""WITH {ASSIGNED_CTE}
 SELECT CAST(timezone('UTC', first_seen) AS DATE) AS day, id, cluster::INTEGER AS cluster, mirai
 FROM members WHERE model = 'bucketed_v1'"""
+
+
+def cluster_drift(spark: SparkSession, tables_dir: str, model: str = BUCKETED_MODEL) -> DataFrame:
+    """Per UTC day of session start: profiles in each cluster of a saved model
+    and their share of that day's scored profiles.
+
+    A cluster whose share moves away from its usual level (or a day that
+    spreads over unusual clusters) shows the saved model no longer fits
+    that day's scanners.  Scored per (key, day), then rolled up.
+    """
+    centres = load_models(spark, tables_dir, (model,))[model]
+    base = materialize(
+        profile_baskets(profiles(spark, tables_dir), "Packets", "first_seen").withColumn(
+            "day", session_day("first_seen")
+        )
+    )
+    scored = score_patterns(prepare(base, centres.features), centres, keys=("day",))
+    per_cluster = scored.groupBy("day", "cluster").agg(F.sum("_n").alias("profiles"))
+    per_day = per_cluster.groupBy("day").agg(F.sum("profiles").alias("_day_total"))
+    return per_cluster.join(per_day, "day").select(
+        "day", "cluster", "profiles", (F.col("profiles") / F.col("_day_total")).alias("share")
+    )
+
+
+CLUSTER_DRIFT_SQL = f"""WITH {ASSIGNED_CTE},
+pc AS (SELECT CAST(timezone('UTC', first_seen) AS DATE) AS day, cluster, count(*) AS profiles
+       FROM members WHERE model = 'bucketed_v1' GROUP BY ALL)
+SELECT day, cluster::INTEGER AS cluster, profiles::BIGINT AS profiles,
+       profiles / sum(profiles) OVER (PARTITION BY day) AS share
+FROM pc
+"""

@@ -31,6 +31,7 @@ CASES = [
     ("mining", "port_label_ratio", "PORT_LABEL_RATIO_SQL"),
     ("mining", "top_ports_with_services", "TOP_PORTS_WITH_SERVICES_SQL"),
     ("mining", "top_port_pair_counts", "TOP_PORT_PAIR_COUNTS_SQL"),
+    ("mining", "service_category_label_ratio", "SERVICE_CATEGORY_LABEL_RATIO_SQL"),
     ("features", "baskets_in_vocabulary", "BASKETS_IN_VOCABULARY_SQL"),
     ("features", "port_indicators", "PORT_INDICATORS_SQL"),
     ("features", "feature_vectors", "FEATURE_VECTORS_SQL"),
@@ -48,6 +49,7 @@ CASES = [
     ("profiling", "dedupe_profiles", "DEDUPE_PROFILES_SQL"),
     ("profiling", "scanner_rollup_job", "SCANNER_ROLLUP_SQL"),
     ("profiling", "daily_scanner_counts", "DAILY_SCANNER_COUNTS_SQL"),
+    ("profiling", "profile_scanner_numerics", "PROFILE_SCANNER_NUMERICS_SQL"),
     ("daily", "daily_port_frequency", "DAILY_PORT_FREQUENCY_SQL"),
     ("daily", "daily_frequent_pairs", "DAILY_FREQUENT_PAIRS_SQL"),
     ("saved_model", "assign_saved_centres", "ASSIGN_SAVED_CENTRES_SQL"),
@@ -60,6 +62,7 @@ CASES = [
     ("saved_model", "notable_cluster_ports", "NOTABLE_CLUSTER_PORTS_SQL"),
     ("saved_model", "cluster_members", "CLUSTER_MEMBERS_SQL"),
     ("saved_model", "score_profiles_by_day", "SCORE_PROFILES_BY_DAY_SQL"),
+    ("saved_model", "cluster_drift", "CLUSTER_DRIFT_SQL"),
     ("ingest", "ingest_profile_exports", "INGEST_PROFILE_EXPORTS_SQL"),
     ("ingest", "export_file_quality", "EXPORT_FILE_QUALITY_SQL"),
 ]
