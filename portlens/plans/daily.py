@@ -91,7 +91,7 @@ def approx_packets_quantiles(spark: SparkSession, tables_dir: str,
     )
 
 
-def approx_top_ports(spark: SparkSession, tables_dir: str, k: int = 50, rsd: float = 0.005) -> DataFrame:
+def approx_top_ports(spark: SparkSession, tables_dir: str, k: int = 50, rsd: float = 0.0075) -> DataFrame:
     """Estimated top-k ports by the number of distinct profiles scanning them.
 
     Two passes over the raw rows, neither of which shuffles rows by id:
