@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portlens.functions.columns import PACKET_SPLITS, basket, bucketize, normalized_country
+from portlens.operators.encoding import one_hot
 from portlens.operators.profiles import daily_counts, failed_rules, scanner_rollup
 from portlens.operators.stats import bucket_counts, correlations, describe, histogram
 from portlens.plans.common import PACKETS_BUCKET_SQL, PROFILE_BASKETS_CTE, profiles
@@ -173,21 +174,9 @@ def country_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     d = distinct_profiles(profiles(spark, tables_dir), "Country").select(
         "id", normalized_country("Country").alias("country")
-    ).cache()
-    cats = d.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("n"))
-    cats = cats.withColumn(
-        "country_index", (F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("country"))) - 1).cast("int")
-    ).select("country", "country_index").cache()
-    n_cats = cats.count()
-    width = max(n_cats - 1, 0)
-    idx = F.col("country_index")
-    one_hot = F.when(
-        idx.isNotNull(),
-        F.transform(F.array_repeat(F.lit(0.0), width) if width else F.array().cast("array<double>"),
-                    lambda _v, i: F.when(i == idx, F.lit(1.0)).otherwise(F.lit(0.0))),
     )
-    out = d.join(broadcast_if_small(cats, n_cats), "country", "left")
-    return out.select("id", "country", "country_index", one_hot.alias("one_hot"))
+    encoded = one_hot(d, "country", index_col="country_index")
+    return encoded.select("id", "country", "country_index", "one_hot")
 
 
 def validate_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -93,3 +93,15 @@ def test_positions_follow_vocabulary(spark):
     r = with_positions(prepare(df, feats), feats).first()
     assert r["_hp"] == ["23", "8080"] and r["_held"] == [0, 3]
     assert nearest_centre is not None
+
+
+def test_fit_with_one_optimum_recovers_distinct_vectors(profiles):
+    # On three ports there are at most 8 distinct indicator vectors; with k
+    # far above that, k-means reaches zero cost: one centre per vector.
+    vocab = ["23", "80", "22"]
+    fit = fit_clusters(profiles, vocab, (), k=20, seed=123)
+    sizes = sorted(r.size for r in fit.centers.collect())
+    groups = sorted(r[1] for r in prepare(profiles, ["Port" + p for p in vocab])
+                    .groupBy("_hp").count().collect())
+    assert sizes == groups
+    fit.release()

@@ -175,3 +175,23 @@ def test_silhouette_matches_brute_force(spark):
     assert s == pytest.approx(total / len(rows), abs=1e-9)
     assert -1.0 <= s <= 1.0
     assert not math.isnan(s)
+
+
+def test_encodings(spark, golden):
+    from portlens.operators.encoding import frequency_index, multi_hot, one_hot, preview
+
+    table, n = frequency_index(golden, "Country")
+    assert n == 4 and {r.Country: r["index"] for r in table.collect()} == {"BR": 0, "US": 1, "CN": 2, "DE": 3}
+    enc = {r.id: r.one_hot for r in one_hot(golden, "Country").collect()}
+    assert enc[1] == [1.0, 0.0, 0.0] and enc[10] == [0.0, 0.0, 0.0]
+    mh = multi_hot(golden, "ports", ["23", "8080"]).where("id = 8").first()
+    assert mh["Port23"] is True and mh["Port8080"] is True
+    assert [r.id for r in preview(golden, 3, "id").collect()] == [1, 2, 3]
+
+
+def test_plans_have_no_python_workers(spark, golden):
+    from portlens.operators.itemsets import mine_itemsets
+
+    res = mine_itemsets(golden.select("ports"), min_count=3)
+    plan = res.ordered()._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
