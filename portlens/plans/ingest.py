@@ -38,7 +38,7 @@ def _field_sql(name: str) -> str:
     return (f"CASE WHEN {pos} > 0 THEN nullif(regexp_replace(fields[{pos}], '^\"(.*)\"$', '\\1'), '') END")
 
 
-def _checks_sql() -> tuple[str, str]:
+def _validation_sql() -> tuple[str, str]:
     """(typed column list, first-failure reason expression) for DuckDB."""
     from portlens.sources.exports import DECIMAL_PATTERN, EXPORT_COLUMNS, INT_PATTERN, TIME_PATTERN
 
@@ -68,7 +68,7 @@ def _checks_sql() -> tuple[str, str]:
 def _classified_sql() -> str:
     from portlens.sources.exports import EXPORT_COLUMNS
 
-    typed, reason = _checks_sql()
+    typed, reason = _validation_sql()
     fields = ", ".join(f"{_field_sql(n)} AS f_{n}" for n, _ in EXPORT_COLUMNS)
     return f"""
 l AS (SELECT DISTINCT ON (export_file, line_no) * FROM profile_exports),

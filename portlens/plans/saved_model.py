@@ -17,7 +17,7 @@ from portlens.functions.columns import normalized_country, session_day
 from portlens.operators.clustering import (
     Centres, attach, centroids, cluster_stats, load_centres, prepare, score_patterns, with_silhouette,
 )
-from portlens.operators.reports import breakdown, flag_clusters, label_ratio, notable_items
+from portlens.operators.reports import flag_clusters, notable_items
 from portlens.plans.common import PACKETS_BUCKET_SQL, PROFILE_BASKETS_CTE, profiles
 from portlens.session import broadcast_if_small, materialize, output_dir
 from portlens.sources.sinks import write_report, write_table

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from portlens.functions.columns import basket
 from portlens.operators.clustering import Centres
