@@ -258,12 +258,12 @@ def profile_scanner_numerics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pre-clustering profile as (metric, subject, value) rows.
 
     Summaries of Packets and numports, the four correlations, the Packets
-    histogram and the Mirai count, computed from one cached projection of
+    histogram and the Mirai count, computed from one written projection of
     the distinct profiles (one shuffle), each family in one aggregation.
     """
-    d = distinct_profiles(
+    d = materialize(distinct_profiles(
         profiles(spark, tables_dir), "Packets", "Bytes", "lifetime", "numports", "MinUniqueDests", "mirai"
-    ).cache()
+    ))
     summ = describe(d, ["Packets", "numports"])
     parts = [
         summ.select(F.lit(m).alias("metric"), F.col("column").alias("subject"), F.col(m).cast("double").alias("value"))

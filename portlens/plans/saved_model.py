@@ -297,7 +297,7 @@ def cluster_members(spark: SparkSession, tables_dir: str, cluster: int = 2,
     centres = load_models(spark, tables_dir, (model,))[model]
     raw = prepare(profiles(spark, tables_dir).select(
         "id", "src_ip", "Country", "mirai", "Packets", basket("ports_scanned_str").alias("ports")
-    ), centres.features).cache()
+    ), centres.features)
     keys = materialize(score_patterns(raw, centres).where(F.col("cluster") == cluster))
     hits = raw.join(broadcast_if_small(keys.select("_hp", "_num"), keys.count()), ["_hp", "_num"], "left_semi")
     return distinct_profiles(hits, "src_ip", "Country", "mirai", "Packets")
