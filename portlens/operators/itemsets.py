@@ -131,20 +131,20 @@ def mine_itemsets(baskets: DataFrame, min_count: int | None = None, min_percent:
         rows = _extend(rows)  # size-1 prefixes; every item left is frequent
         for size in range(2, max_size + 1):
             rows = _extend(rows)
-            counts = materialize(
-                rows.groupBy("prefix").agg(F.sum("weight").alias("support"))
-                .where(F.col("support") >= min_count)
-            )
-            n_sets = counts.count()
+            counts = (rows.groupBy("prefix").agg(F.sum("weight").alias("support"))
+                      .where(F.col("support") >= min_count))
+            if size < max_size:
+                # The next level reads these sets twice (result and prune): write them once.
+                counts = materialize(counts)
+                n_sets = counts.count()
             if size >= min_size:
                 levels.append(counts.select(F.col("prefix").alias("items"),
                                             F.lit(size).alias("size"), "support"))
-            if n_sets == 0:
+            if size == max_size or n_sets == 0:
                 break
-            if size < max_size:
-                rows = rows.where(F.size("rest") > 0).join(
-                    broadcast_if_small(counts.select("prefix"), n_sets), "prefix", "left_semi"
-                )
+            rows = rows.where(F.size("rest") > 0).join(
+                broadcast_if_small(counts.select("prefix"), n_sets), "prefix", "left_semi"
+            )
     if levels:
         out = levels[0]
         for lv in levels[1:]:
