@@ -118,3 +118,65 @@ def approx_top_ports(spark: SparkSession, tables_dir: str, k: int = 50, rsd: flo
         .agg(F.approx_count_distinct("id", rsd).cast("double").alias("estimate"))
     )
     return top_items(est, k, count_col="estimate").select("port", "estimate")
+
+
+def port_pair_lift_by_day(spark: SparkSession, tables_dir: str, min_percent: float = 1.0) -> DataFrame:
+    """Daily lift of the port pairs that are frequent over the whole period.
+
+    For each pair held by at least ``min_percent``% of all profiles and each
+    UTC day of session start: the day's support, its share of the day's
+    profiles, and lift = day share / overall share.  Lift well above 1 marks
+    a day when a scanning campaign favours the pair; well below 1, a day it
+    is quiet.  Days on which a pair does not occur have no row.
+
+    The overall pairs come from the level-wise miner; the per-day counts
+    reuse its trimming: baskets are collapsed per (day, basket), cut to the
+    frequent ports, and only pairs in the (size-checked, broadcast) frequent
+    set are counted.
+    """
+    from portlens.operators.itemsets import mine_itemsets
+    from portlens.session import materialize
+
+    b = materialize(profile_baskets(profiles(spark, tables_dir), "first_seen").select(
+        session_day("first_seen").alias("day"), "ports"
+    ))
+    res = mine_itemsets(b.select("ports"), min_percent=min_percent, max_size=2, min_size=2)
+    pairs = materialize(res.itemsets.select(F.col("items")[0].alias("a"), F.col("items")[1].alias("b"),
+                                            F.col("support").alias("_all")))
+    n_pairs = pairs.count()
+    days = b.groupBy("day").agg(F.count(F.lit(1)).alias("_n_day"))
+    weighted = b.groupBy("day", "ports").agg(F.count(F.lit(1)).alias("weight"))
+    first = weighted.select("day", "weight", "ports", F.posexplode("ports").alias("p", "a"))
+    cand = first.select(
+        "day", "weight", "a",
+        F.explode(F.slice("ports", F.col("p") + 2, F.greatest(F.size("ports"), F.lit(1)))).alias("b"),
+    ).join(broadcast_if_small(pairs, n_pairs), ["a", "b"])
+    daily = cand.groupBy("day", "a", "b", "_all").agg(F.sum("weight").alias("support"))
+    share = F.col("support") / F.col("_n_day")
+    return daily.join(days, "day").select(
+        "day", F.array("a", "b").alias("items"), F.col("support").cast("bigint"), share.alias("share"),
+        (share / (F.col("_all") / F.lit(float(res.n)))).alias("lift"),
+    )
+
+
+PORT_PAIR_LIFT_BY_DAY_SQL = f"""
+WITH {PROFILE_BASKETS_CTE},
+n AS (SELECT count(*) AS n FROM baskets),
+minc AS (SELECT CAST(ceil(count(*) / 100.0) AS BIGINT) AS m FROM baskets),
+fp AS (SELECT port FROM port_counts, minc WHERE profiles >= m),
+fe AS (SELECT e.id, e.port FROM exploded e JOIN fp USING (port)),
+pairs AS (
+  SELECT x.port AS a, y.port AS b, count(*) AS all_support
+  FROM fe x JOIN fe y ON x.id = y.id AND x.port < y.port GROUP BY ALL HAVING count(*) >= (SELECT m FROM minc)
+),
+dayed AS (SELECT b.id, {_DAY} AS day FROM baskets b JOIN profiles p USING (id)),
+nday AS (SELECT day, count(*) AS n_day FROM dayed GROUP BY day),
+daily AS (
+  SELECT d.day, x.port AS a, y.port AS b, count(*) AS support
+  FROM fe x JOIN fe y ON x.id = y.id AND x.port < y.port JOIN dayed d ON d.id = x.id GROUP BY ALL
+)
+SELECT daily.day, [daily.a, daily.b] AS items, daily.support::BIGINT AS support,
+       daily.support / nday.n_day AS share,
+       (daily.support / nday.n_day) / (pairs.all_support / n.n) AS lift
+FROM daily JOIN pairs USING (a, b) JOIN nday USING (day), n
+"""

@@ -52,6 +52,7 @@ CASES = [
     ("profiling", "profile_scanner_numerics", "PROFILE_SCANNER_NUMERICS_SQL"),
     ("daily", "daily_port_frequency", "DAILY_PORT_FREQUENCY_SQL"),
     ("daily", "daily_frequent_pairs", "DAILY_FREQUENT_PAIRS_SQL"),
+    ("daily", "port_pair_lift_by_day", "PORT_PAIR_LIFT_BY_DAY_SQL"),
     ("saved_model", "assign_saved_centres", "ASSIGN_SAVED_CENTRES_SQL"),
     ("saved_model", "cluster_sizes", "CLUSTER_SIZES_SQL"),
     ("saved_model", "cluster_centroids", "CLUSTER_CENTROIDS_SQL"),
