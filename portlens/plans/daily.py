@@ -180,3 +180,27 @@ SELECT daily.day, [daily.a, daily.b] AS items, daily.support::BIGINT AS support,
        (daily.support / nday.n_day) / (pairs.all_support / n.n) AS lift
 FROM daily JOIN pairs USING (a, b) JOIN nday USING (day), n
 """
+
+
+def new_ports_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ports scanned on a day (UTC day of session start) that no earlier day's
+    profiles scanned, with that day's profile count.
+
+    Every port appears once, on its first day; the first day of the data
+    lists every port it has.  Built on the (day, port) counts, so the window
+    that finds each port's first day runs over one row per day for that port.
+    """
+    from pyspark.sql import Window
+
+    per_day = daily_port_frequency(spark, tables_dir)
+    first = F.min("day").over(Window.partitionBy("port"))
+    return per_day.withColumn("_first", first).where(F.col("day") == F.col("_first")).drop("_first")
+
+
+NEW_PORTS_BY_DAY_SQL = f"""
+WITH {PROFILE_BASKETS_CTE},
+pd AS (SELECT {_DAY} AS day, e.port, count(*)::BIGINT AS profiles
+       FROM exploded e JOIN profiles p USING (id) GROUP BY ALL)
+SELECT day, port, profiles FROM pd
+QUALIFY day = min(day) OVER (PARTITION BY port)
+"""

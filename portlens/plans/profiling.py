@@ -328,3 +328,29 @@ UNION ALL SELECT * FROM corr
 UNION ALL SELECT * FROM hist
 UNION ALL SELECT 'mirai', 'true', (count(*) FILTER (WHERE mirai))::DOUBLE FROM profiles
 """
+
+
+def asn_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per origin autonomous system: profiles, distinct addresses, Mirai-labelled
+    profiles and their share.
+
+    One network (a carrier NAT) holds a large share of all rows; the distinct
+    address count is a single distinct aggregate, pre-aggregated on
+    (asn, address) before the shuffle.
+    """
+    d = distinct_profiles(profiles(spark, tables_dir), "asn", "src_ip", "mirai")
+    g = d.groupBy("asn").agg(
+        F.count(F.lit(1)).alias("profiles"),
+        F.count_distinct("src_ip").alias("scanners"),
+        F.count_if(F.col("mirai")).alias("mirai_profiles"),
+    )
+    return g.withColumn("share", F.col("mirai_profiles") / F.col("profiles"))
+
+
+ASN_BREAKDOWN_SQL = f"""
+{_DISTINCT}
+SELECT asn, count(*)::BIGINT AS profiles, count(DISTINCT src_ip)::BIGINT AS scanners,
+       count(*) FILTER (WHERE mirai)::BIGINT AS mirai_profiles,
+       count(*) FILTER (WHERE mirai) / count(*) AS share
+FROM profiles GROUP BY asn
+"""

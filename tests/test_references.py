@@ -53,6 +53,8 @@ CASES = [
     ("daily", "daily_port_frequency", "DAILY_PORT_FREQUENCY_SQL"),
     ("daily", "daily_frequent_pairs", "DAILY_FREQUENT_PAIRS_SQL"),
     ("daily", "port_pair_lift_by_day", "PORT_PAIR_LIFT_BY_DAY_SQL"),
+    ("daily", "new_ports_by_day", "NEW_PORTS_BY_DAY_SQL"),
+    ("profiling", "asn_breakdown", "ASN_BREAKDOWN_SQL"),
     ("saved_model", "assign_saved_centres", "ASSIGN_SAVED_CENTRES_SQL"),
     ("saved_model", "cluster_sizes", "CLUSTER_SIZES_SQL"),
     ("saved_model", "cluster_centroids", "CLUSTER_CENTROIDS_SQL"),
