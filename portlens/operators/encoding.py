@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portlens.session import broadcast_if_small
@@ -15,12 +15,13 @@ def frequency_index(df: DataFrame, col: str, index_col: str = "index") -> tuple[
     numbered from 0 (MLlib StringIndexer's frequencyDesc order).  Nulls are
     not a category.  Returns the cached table and its row count.
 
-    The ranking window runs in one task over the category table, which has
-    one row per distinct category, not per input row.
+    The ranking is distributed (``global_rank``).
     """
+    from portlens.operators.items import global_rank
+
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(F.col("_n").desc(), F.col(col))
-    table = counts.select(col, (F.row_number().over(w) - 1).cast("int").alias(index_col)).cache()
+    ranked = global_rank(counts, [F.col("_n").desc(), F.col(col)], "_r")
+    table = ranked.select(col, (F.col("_r") - 1).cast("int").alias(index_col)).cache()
     return table, table.count()
 
 

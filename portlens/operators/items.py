@@ -37,16 +37,43 @@ def rank_order(count_col: str = "profiles", item_col: str = "port") -> list:
     return [F.col(count_col).desc(), F.col(item_col).asc()]
 
 
+def global_rank(df: DataFrame, order: list, rank_col: str = "rank") -> DataFrame:
+    """1-based consecutive positions of all rows in a total ``order``, computed
+    without gathering the rows in one task.
+
+    The rows are range-partitioned and sorted, then written once with their
+    partition id and an increasing id so every later pass sees the same
+    layout.  Each partition's offset is the cumulative row count of the
+    partitions before it (a window over one row per partition), and rows are
+    numbered within their own partition.  ``order`` must be total (break
+    ties), or equal rows get an arbitrary order.
+    """
+    from portlens.session import materialize
+
+    laid_out = materialize(
+        df.orderBy(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    sizes = laid_out.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = sizes.select(
+        "_pid",
+        F.coalesce(F.sum("_c").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"),
+    )
+    within = F.row_number().over(Window.partitionBy("_pid").orderBy("_mid"))
+    return (
+        laid_out.join(F.broadcast(offsets), "_pid")
+        .withColumn(rank_col, (F.col("_off") + within).cast("int"))
+        .drop("_pid", "_mid", "_off")
+    )
+
+
 def ranked_items(freq: DataFrame, count_col: str = "profiles", item_col: str = "port",
                  rank_col: str = "rank") -> DataFrame:
-    """Every item with its 1-based position in rank order.
-
-    The window has no partition key, so the ranking runs in one task over the
-    item table.  That table is bounded by the number of distinct items (port
-    texts), not by the number of profiles.
-    """
-    w = Window.orderBy(*rank_order(count_col, item_col))
-    return freq.withColumn(rank_col, F.row_number().over(w))
+    """Every item with its 1-based position in rank order (count descending,
+    ties by item text), ranked without moving the item table into one task."""
+    return global_rank(freq, rank_order(count_col, item_col), rank_col)
 
 
 def top_items(freq: DataFrame, k: int = 50, count_col: str = "profiles", item_col: str = "port",
