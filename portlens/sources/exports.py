@@ -7,9 +7,9 @@ columns, so fields are matched by header name.  Parsing is column
 expressions only: split, strip quotes, validate each field with a pattern
 and cast, so it runs in whole-stage code generation.
 
-The header is joined to its file's lines on ``export_file``.  A file holds
-at most a few hundred lines, so no key is hot; the header side has one row
-per file and is broadcast by adaptive execution when it is small.
+Lines are hash-partitioned by ``export_file`` once; the de-duplication of
+repeated lines and the join of each file's header to its lines then need no
+further shuffle.  A file holds at most a few hundred lines, so no key is hot.
 """
 
 from __future__ import annotations
@@ -83,7 +83,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     header_repeat, blank, valid, invalid; ``reason`` for invalid lines; and
     the typed profile columns.
     """
-    distinct = lines.dropDuplicates(["export_file", "line_no"])
+    # One shuffle by file serves the de-duplication and the header join: both
+    # are keyed by the file, and a file holds a bounded number of lines.
+    # Repeated table rows are whole copies, so ``distinct`` (a hash aggregate)
+    # removes them; its grouping is satisfied by the file partitioning.
+    by_file = lines.select("export_file", "line_no", "line", "received_at").repartition("export_file")
+    distinct = by_file.distinct()
     headers = distinct.where(F.col("line_no") == 1).select(
         "export_file", F.col("line").alias("_header")
     )
