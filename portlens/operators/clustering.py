@@ -333,3 +333,15 @@ def silhouette_score(prepared: DataFrame, features: list[str], cluster_col: str
     value = scored.agg(F.sum(F.col("silhouette") * F.col("_w")) / F.sum("_w")).first()[0]
     keyed.unpersist()
     return n, float(value)
+
+
+def relabel_by_size(centers: DataFrame, cluster_col: str = "cluster") -> DataFrame:
+    """(cluster, label): new 0-based ids ordered by size descending, then by
+    centre coordinates, so reports of the same fit always use the same ids
+    (k-means numbers its clusters arbitrarily).  ``centers`` has one row per
+    cluster with ``size`` and ``center``; apply the mapping with a join on
+    ``cluster``."""
+    from portlens.operators.items import global_rank
+
+    ranked = global_rank(centers, [F.col("size").desc(), F.col("center"), F.col(cluster_col)], "_r")
+    return ranked.select(cluster_col, (F.col("_r") - 1).cast("int").alias("label"))

@@ -105,3 +105,13 @@ def test_fit_with_one_optimum_recovers_distinct_vectors(profiles):
                     .groupBy("_hp").count().collect())
     assert sizes == groups
     fit.release()
+
+
+def test_relabel_by_size(spark):
+    from portlens.operators.clustering import relabel_by_size
+
+    centers = spark.createDataFrame(
+        [(7, 5, [0.0, 1.0]), (2, 9, [1.0, 0.0]), (4, 5, [0.0, 0.5])], "cluster int, size bigint, center array<double>"
+    )
+    got = {r.cluster: r.label for r in relabel_by_size(centers).collect()}
+    assert got == {2: 0, 4: 1, 7: 2}
