@@ -83,3 +83,24 @@ def test_matches_reference(spark, scratch_dir, scale, module, job, sql):
     rows = fn(spark, tables, **kwargs).collect()
     ref = duck(tables).execute(getattr(m, sql)).fetchall()
     assert_same_rows(rows, ref)
+
+
+@pytest.mark.parametrize("module,job,sql", [
+    ("profiling", "daily_scanner_counts", "DAILY_SCANNER_COUNTS_SQL"),
+    ("saved_model", "score_profiles_by_day", "SCORE_PROFILES_BY_DAY_SQL"),
+    ("ingest", "ingest_profile_exports", "INGEST_PROFILE_EXPORTS_SQL"),
+])
+def test_days_and_times_ignore_the_session_time_zone(spark, scratch_dir, module, job, sql):
+    import os
+
+    m = importlib.import_module(f"portlens.plans.{module}")
+    tables = data_dir("sf0.01")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        fn = getattr(m, job)
+        kwargs = {"out_dir": os.path.join(scratch_dir, job)} if "out_dir" in fn.__code__.co_varnames else {}
+        rows = fn(spark, tables, **kwargs).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert_same_rows(rows, duck(tables).execute(getattr(m, sql)).fetchall())
