@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +66,40 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "portlens-tables", uuid.uuid4().hex)
     df.write.parquet(path)
+    scopes = getattr(_scopes, "stack", None)
+    if scopes:
+        scopes[-1].append(path)
     return spark.read.parquet(path)
 
 
+_scopes = threading.local()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession):
+    """Delete the intermediate tables ``materialize`` writes inside this block.
+
+    For repeated work such as a streaming trigger that mines its whole state:
+    once the block's results are written, its intermediate tables are removed,
+    so the checkpoint folder does not grow with every trigger.  DataFrames
+    that read those tables must not be used after the block.  The record is
+    per thread, so concurrent streaming queries keep separate records.
+    """
+    if not hasattr(_scopes, "stack"):
+        _scopes.stack = []
+    made: list[str] = []
+    _scopes.stack.append(made)
+    try:
+        yield made
+    finally:
+        _scopes.stack.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for p in made:
+            path = jvm.org.apache.hadoop.fs.Path(p)
+            path.getFileSystem(conf).delete(path, True)
+
+
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when the row count is known to be small.
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from portlens.functions.columns import basket, session_day
 from portlens.operators.clustering import Centres, assign, load_centres
 from portlens.operators.itemsets import mine_itemsets
-from portlens.session import output_dir
+from portlens.session import output_dir, scratch_tables
 from portlens.sources.exports import classify_lines, latest_profiles, quarantined
 from portlens.sources.tables import PROFILE_SCHEMA, read_table
 
@@ -168,14 +168,18 @@ def running_frequent_pairs(stream: DataFrame, out_dir: str, min_percent: float =
         .groupBy("ports").agg(F.count(F.lit(1)).alias("weight"))
     )
 
-    def finish(batch: DataFrame) -> DataFrame:
-        res = mine_itemsets(batch, min_percent=min_percent, max_size=2, min_size=2, weight_col="weight")
-        return res.itemsets.select("items", "support")
+    table = os.path.join(out_dir, "table")
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        # The miner's intermediate tables are only needed within the trigger.
+        with scratch_tables(batch.sparkSession):
+            res = mine_itemsets(batch, min_percent=min_percent, max_size=2, min_size=2, weight_col="weight")
+            res.itemsets.select("items", "support").write.mode("overwrite").parquet(table)
 
     writer = (
         weights.writeStream.outputMode("complete")
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-        .foreachBatch(_overwrite_each_trigger(os.path.join(out_dir, "table"), finish))
+        .foreachBatch(write)
     )
     return _run(writer, available_now)
 

@@ -115,3 +115,18 @@ def test_export_stream_restart(spark, scratch_dir):
     assert ids == [1, 4]
     q = spark.read.parquet(os.path.join(out, "quarantine")).select("export_file", "line_no").distinct()
     assert q.count() == 5
+
+
+def test_scratch_tables_are_removed(spark):
+    import glob
+
+    from portlens.session import checkpoint_root, materialize, scratch_tables
+
+    with scratch_tables(spark) as made:
+        t = materialize(spark.range(10))
+        assert t.count() == 10
+    assert len(made) == 1
+    local = made[0].replace("file:", "")
+    assert not glob.glob(local)
+    kept = materialize(spark.range(3))
+    assert kept.count() == 3 and checkpoint_root(spark)
