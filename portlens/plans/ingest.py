@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portlens.session import materialize, output_dir
+from portlens.session import materialize, output_dir, scratch_tables
 from portlens.sources.exports import classify_lines, file_quality, latest_profiles, quarantined
 from portlens.sources.sinks import write_table
 from portlens.sources.tables import read_table
@@ -20,10 +20,11 @@ def ingest_profile_exports(spark: SparkSession, tables_dir: str, out_dir: str |
     same files adds no rows.  Returns the typed profiles as written.
     """
     lines = read_table(spark, tables_dir, "profile_exports")
-    classified = materialize(classify_lines(lines))
     path = output_dir(spark, "ingest_profile_exports", out_dir)
-    write_table(latest_profiles(classified), os.path.join(path, "profiles"))
-    write_table(quarantined(classified), os.path.join(path, "quarantine"))
+    with scratch_tables(spark):
+        classified = materialize(classify_lines(lines))
+        write_table(latest_profiles(classified), os.path.join(path, "profiles"))
+        write_table(quarantined(classified), os.path.join(path, "quarantine"))
     return spark.read.parquet(os.path.join(path, "profiles"))
 
 

@@ -188,9 +188,9 @@ def validate_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     raw = profiles(spark, tables_dir).withColumn("ports", basket("ports_scanned_str"))
     flagged = raw.select("*", failed_rules("ports").alias("rules")).where(F.size("rules") > 0)
-    quarantine = materialize(flagged.drop("ports").dropDuplicates(["id"]))
-    write_table(quarantine, output_dir(spark, "validate_profiles", out_dir))
-    return quarantine.select("id", F.explode("rules").alias("rule"))
+    path = output_dir(spark, "validate_profiles", out_dir)
+    write_table(flagged.drop("ports").distinct(), path)
+    return spark.read.parquet(path).select("id", F.explode("rules").alias("rule"))
 
 
 VALIDATE_PROFILES_SQL = f"""

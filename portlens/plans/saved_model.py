@@ -19,7 +19,7 @@ from portlens.operators.clustering import (
 )
 from portlens.operators.reports import flag_clusters, notable_items
 from portlens.plans.common import PACKETS_BUCKET_SQL, PROFILE_BASKETS_CTE, profiles
-from portlens.session import broadcast_if_small, materialize, output_dir
+from portlens.session import broadcast_if_small, materialize, output_dir, scratch_tables
 from portlens.sources.sinks import write_report, write_table
 from portlens.sources.tables import distinct_profiles, profile_baskets, read_table
 
@@ -330,10 +330,11 @@ def score_profiles_by_day(spark: SparkSession, tables_dir: str, day: str | None
         basket("ports_scanned_str").alias("ports"),
     )
     prepared = prepare(d, centres.features)
-    keys = materialize(score_patterns(prepared, centres))
-    scored = attach(prepared, keys, keys.count()).select("day", "id", "cluster", "mirai")
     path = output_dir(spark, "score_profiles_by_day", out_dir)
-    write_table(scored, path, partition_by=("day",), dynamic_overwrite=True)
+    with scratch_tables(spark):
+        keys = materialize(score_patterns(prepared, centres))
+        scored = attach(prepared, keys, keys.count()).select("day", "id", "cluster", "mirai")
+        write_table(scored, path, partition_by=("day",), dynamic_overwrite=True)
     return spark.read.parquet(path).select("day", "id", "cluster", "mirai")
 
 
