@@ -34,14 +34,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point SparkContext checkpoints at ``spark.checkpoint.dir`` if needed."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(
-            os.path.join(checkpoint_root(spark), "checkpoints")
-        )
-
-
 def output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """Folder a job writes its results to: ``out_dir`` or a stable one per job.
 
