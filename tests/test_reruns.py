@@ -56,3 +56,27 @@ def test_fitted_report_files(spark, scratch_dir):
     assert set(centers.columns) == {"cluster", "position", "feature", "value"}
     metrics = spark.read.parquet(os.path.join(scratch_dir, "metrics")).first()
     assert -1.0 <= metrics.silhouette <= 1.0
+
+
+def test_compare_feature_sets_laws(spark):
+    rows = {r.variant: r for r in clustering.compare_feature_sets(spark, data_dir("sf0.001"), k=10).collect()}
+    assert set(rows) == {"raw_numeric", "bucketed", "ports_only"}
+    for r in rows.values():
+        assert 0 < r.clusters <= 10 and 0 <= r.flagged <= r.clusters
+        assert r.silhouette is None or -1.0 <= r.silhouette <= 1.0
+    assert rows["ports_only"].profiles >= rows["bucketed"].profiles >= rows["raw_numeric"].profiles
+
+
+def test_ports_label_report_outputs(spark, scratch_dir):
+    tables = data_dir("sf0.001")
+    report = clustering.cluster_ports_label_report(spark, tables, k=12, out_dir=scratch_dir).collect()
+    countries = spark.read.parquet(os.path.join(scratch_dir, "countries"))
+    sizes = {r.cluster: r.n for r in countries.groupBy("cluster").agg(F.sum("members").alias("n")).collect()}
+    for r in report:
+        assert r.label_ratio > 0.2 and r.label_ratio == r.label_count / r.size
+        assert sizes[r.cluster] == r.size
+    if report:
+        drill = spark.read.option("header", True).option("inferSchema", True).csv(
+            os.path.join(scratch_dir, "country_drilldown")).collect()
+        members = [d.members for d in drill]
+        assert members == sorted(members, reverse=True)
