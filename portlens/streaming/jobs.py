@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portlens.functions.columns import basket, session_day
-from portlens.operators.clustering import Centres, assign, load_centres
+from portlens.operators.clustering import Centres, assign_prepared, load_centres, prepare
 from portlens.operators.itemsets import mine_itemsets
 from portlens.session import output_dir, scratch_tables
 from portlens.sources.exports import classify_lines, latest_profiles, quarantined
@@ -193,21 +193,30 @@ def stream_frequent_pairs(spark: SparkSession, source_dir: str, out_dir: str | N
 
 def running_cluster_label_ratio(stream: DataFrame, centres: Centres, out_dir: str,
                                 available_now: bool = True) -> StreamingQuery:
-    """Score arriving distinct profiles with saved centres; keep per-cluster label ratios."""
-    scored = assign(
+    """Score arriving distinct profiles with saved centres; keep per-cluster label ratios.
+
+    The state is one row per scoring key (held vocabulary ports, numeric
+    features) with its profile and label counts, which is bounded by the
+    distinct keys rather than the profiles; each trigger assigns the keys to
+    their nearest centre and rolls the counts up per cluster.
+    """
+    keyed = prepare(
         stream.dropDuplicates(["id"]).select("id", "mirai", "Packets",
                                              basket("ports_scanned_str").alias("ports")),
-        centres,
+        centres.features,
     )
-    agg = scored.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("size"), F.count_if(F.col("mirai")).alias("label_count")
+    counts = keyed.groupBy("_hp", "_num").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("mirai")).alias("_label")
     )
 
     def finish(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("label_ratio", F.col("label_count") / F.col("size"))
+        per_cluster = assign_prepared(batch, centres).groupBy("cluster").agg(
+            F.sum("_n").alias("size"), F.sum("_label").alias("label_count")
+        )
+        return per_cluster.withColumn("label_ratio", F.col("label_count") / F.col("size"))
 
     writer = (
-        agg.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("complete")
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
         .foreachBatch(_overwrite_each_trigger(os.path.join(out_dir, "table"), finish))
     )
