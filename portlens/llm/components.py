@@ -1,0 +1,40 @@
+"""Connected components of a graph of links, by joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from portlens.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node of its component, for all nodes of ``links`` (a, b).
+
+    Each round points every root at the smallest root that it is linked to,
+    then follows pointers to their end, and goes on with the links between
+    what is still apart.  Components shrink by half at least in each round.
+    """
+    links = materialize(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    roots = None
+    while not links.isEmpty():
+        # A larger node may point at a smaller one only, so pointers can't form a circle.
+        step = materialize(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
+        while True:
+            further = step.select(F.col("node").alias("root"), F.col("root").alias("next"))
+            jumped = materialize(step.join(further, "root", "left").select("node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+            step = jumped.select("node", "root")
+            if jumped.filter("moved").isEmpty():
+                break
+        if roots is None:
+            roots = step
+        else:
+            onward = step.select(F.col("node").alias("root"), F.col("root").alias("next"))
+            moved = roots.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+            roots = materialize(moved.unionByName(step.join(roots, "node", "left_anti")))
+        a, b = (step.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")) for c in "ab")
+        ends = links.join(a, "a", "left").join(b, "b", "left").select(F.coalesce("a_root", "a").alias("x"), F.coalesce("b_root", "b").alias("y"))
+        links = materialize(ends.filter("x <> y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
+    if roots is None:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct().join(roots.select("node"), "node", "left_anti"))
