@@ -16,25 +16,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     what is still apart.  Components shrink by half at least in each round.
     """
     links = materialize(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    roots = None
+    steps: list[DataFrame] = []
     while not links.isEmpty():
         # A larger node may point at a smaller one only, so pointers can't form a circle.
-        step = materialize(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
-        while True:
+        step, moving = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")), True
+        step = materialize(step)
+        while moving:
             further = step.select(F.col("node").alias("root"), F.col("root").alias("next"))
-            jumped = materialize(step.join(further, "root", "left").select("node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
-            step = jumped.select("node", "root")
-            if jumped.filter("moved").isEmpty():
-                break
-        if roots is None:
-            roots = step
-        else:
-            onward = step.select(F.col("node").alias("root"), F.col("root").alias("next"))
-            moved = roots.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
-            roots = materialize(moved.unionByName(step.join(roots, "node", "left_anti")))
-        a, b = (step.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")) for c in "ab")
-        ends = links.join(a, "a", "left").join(b, "b", "left").select(F.coalesce("a_root", "a").alias("x"), F.coalesce("b_root", "b").alias("y"))
-        links = materialize(ends.filter("x <> y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
-    if roots is None:
+            step = materialize(step.join(further, "root", "left").select("node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+            moving = not step.filter("moved").isEmpty()
+            step = step.select("node", "root")
+        steps.append(step)
+        links = materialize(follow(follow(links, "a", step), "b", step).filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    if not steps:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct().join(roots.select("node"), "node", "left_anti"))
+    nodes = steps[0]
+    for step in steps[1:]:
+        nodes = follow(nodes, "root", step).unionByName(step)
+    return nodes.unionByName(nodes.select(F.col("root").alias("node"), "root").distinct())
+
+
+def follow(rows: DataFrame, column: str, step: DataFrame) -> DataFrame:
+    """``rows`` with the nodes in ``column`` replaced by their roots in ``step``."""
+    found = step.select(F.col("node").alias(column), F.col("root").alias("root_found"))
+    return rows.join(found, column, "left").withColumn(column, F.coalesce("root_found", column)).drop("root_found")

@@ -26,6 +26,8 @@ from portlens.session import materialize
 
 RUN = 5
 ENTRIES, KEPT = 20, 4
+#: Orders in which texts are compared with the first of their group.
+TURNS = [0, *(0x1F3D5B79A8C6E42 * k % 2**62 for k in range(1, 8))]
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SKETCH = "struct<copy binary, words binary, sketch array<long>>"
 
@@ -116,49 +118,50 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     class.  A row comes back for each row of ``docs``.
 
     Equal texts take part once.  Of the texts that agree in an entry, all are
-    compared with one of them, not with each other, so that a group of any size
-    costs as many comparisons as it has texts.  Texts that are then still apart
-    meet again in smaller groups, of those that agree in two entries, with
-    another one to compare with each time, until no new link is found.
+    compared with the one of the smallest id, not with each other, so that a
+    group of any size costs as many comparisons as it has texts.  Texts that
+    are then still apart from others of their group meet again in smaller
+    groups, of those that agree in two entries, and are compared with
+    the first text of each in several orders.  A link is lost only if its two texts are never
+    compared and no chain of other links joins them.
     """
     sketch = F.pandas_udf(sketch_texts, SKETCH)
     rows = materialize(docs.select(F.col(id_col).alias("id"), sketch(text_col).alias("s")).select("id", "s.*"))
     copies = materialize(rows.filter("copy is not null").groupBy("copy").agg(F.min("id").alias("text")))
     texts = rows.join(copies, (rows["copy"] == copies["copy"]) & (rows["id"] == copies["text"])).select("id", "words", "sketch")
 
-    def groups(members: DataFrame, key: Column, leader: Column) -> DataFrame:
-        """Pairs of each text with the leader of each group it is in."""
-        keyed = members.select("id", "root", F.explode(key).alias("key"))
-        led = keyed.groupBy("key").agg(F.min_by(F.struct("id", "root"), leader).alias("lead"), F.min("root").alias("low"), F.max("root").alias("high"))
-        pairs = keyed.join(led.filter("low <> high"), "key").filter("root <> lead.root")
-        return pairs.select(F.greatest("id", "lead.id").alias("a"), F.least("id", "lead.id").alias("b")).distinct()
+    def groups(members: DataFrame, keys: Column, turns: list[int]) -> DataFrame:
+        """Pairs of each text with the first text of each of its groups, in several orders.
+
+        Flipping the same bits of all ids gives another order each time.
+        """
+        keyed = members.select("id", "root", F.explode(keys).alias("key"))
+        firsts = [F.min(F.col("id").bitwiseXOR(F.lit(turn))).alias(f"first_{i}") for i, turn in enumerate(turns)]
+        led = keyed.groupBy("key").agg(*firsts, F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+        ids = F.array(*[F.col(f"first_{i}").bitwiseXOR(F.lit(turn)) for i, turn in enumerate(turns)])
+        pairs = keyed.join(led.select("key", F.explode(F.array_distinct(ids)).alias("first")), "key").select("id", "root", "first").distinct()
+        pairs = pairs.join(members.select(F.col("id").alias("first"), F.col("root").alias("first_root")), "first").filter("root <> first_root")
+        return pairs.select(F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b")).distinct()
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        a, b = (words.select(F.col("id").alias(c), F.col("words").alias(f"{c}_words")) for c in "ab")
+        return materialize(pairs.join(a, "a").join(b, "b").filter(is_near(similarity)("a_words", "b_words")).select("a", "b"))
 
     single = F.transform("sketch", lambda entry, i: F.xxhash64(entry, i))
     sketches = materialize(texts.select("id", F.col("id").alias("root"), single.alias("entries")))
-    pairs = materialize(groups(sketches, F.col("entries"), F.col("id")))
+    pairs = materialize(groups(sketches, F.col("entries"), [0]))
     # Only texts that share an entry with another one are looked at again.
-    involved = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     words = materialize(texts.join(involved, "id").select("id", "words"))
-    sketches = materialize(sketches.join(involved, "id"))
-    links, tried = None, pairs
+    links = linked(pairs)
+    roots = connected_components(links).select(F.col("node").alias("id"), F.col("root").alias("new"))
+    placed = sketches.join(words.select("id"), "id").join(roots, "id", "left")
+    placed = materialize(placed.select("id", F.coalesce("new", "root").alias("root"), "entries"))
     double = F.flatten(F.transform("entries", lambda x, i: F.transform(F.slice("entries", i + 2, ENTRIES), lambda y: F.xxhash64(x, y))))
-    turn = 0
-    while True:
-        a, b = (words.select(F.col("id").alias(c), F.col("words").alias(f"{c}_words")) for c in "ab")
-        found = materialize(pairs.join(a, "a").join(b, "b").filter(is_near(similarity)("a_words", "b_words")).select("a", "b"))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        roots = connected_components(links)
-        turn += 1
-        placed = sketches.join(roots.withColumnRenamed("node", "id").withColumnRenamed("root", "new"), "id", "left")
-        placed = materialize(placed.select("id", F.coalesce("new", "root").alias("root"), "entries"))
-        pairs = materialize(groups(placed, double, F.xxhash64("id", "key", F.lit(turn))).join(tried, ["a", "b"], "left_anti"))
-        tried = tried.unionByName(pairs)
+    again = groups(placed, double, TURNS).join(pairs, ["a", "b"], "left_anti")
+    roots = connected_components(links.unionByName(linked(again))).withColumnRenamed("node", "text")
     found = rows.join(copies, "copy", "left").select("id", F.coalesce("text", "id").alias("text"))
-    if links is not None:
-        found = found.join(roots.withColumnRenamed("node", "text"), "text", "left").select("id", F.coalesce("root", "text").alias("text"))
-    return found.select(F.col("id").alias(id_col), F.col("text").alias("class_id"))
+    return found.join(roots, "text", "left").select(F.col("id").alias(id_col), F.coalesce("root", "text").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

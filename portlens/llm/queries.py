@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlens.llm import contamination, extraction, hamming_index, language, mixing, order_minhash, quality, sharding, url_rules
+from portlens.llm import contamination, extraction, hamming_index, language, mixing, order_minhash, quality, sharding, suffix_dedup, url_rules
 
 #: Host, path prefix and verdict of the rules on page URLs.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -65,6 +65,12 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that earlier ones have."""
+    kept = suffix_dedup.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every 20th vector id."""
     vectors = table(spark, tables_dir, "embeddings")
