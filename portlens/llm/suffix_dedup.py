@@ -66,11 +66,15 @@ class Pack:
 
 def firsts(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct values in order, the smallest and largest owner of each, and each row's place among them."""
+    # Neighbours often have the same value; each run of them is sorted once.
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
+    run, values, owner = np.cumsum(new) - 1, values[new], owner[new]
     distinct, place = np.unique(values, return_inverse=True)
     low, high = np.full(len(distinct), np.iinfo(np.int64).max), np.full(len(distinct), np.iinfo(np.int64).min)
     np.minimum.at(low, place, owner)
     np.maximum.at(high, place, owner)
-    return distinct, low, high, place
+    return distinct, low, high, place[run]
 
 
 def joined_bits(answers, column: str, count: int) -> np.ndarray:
@@ -96,7 +100,7 @@ def sort_bucket(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", pack_bytes: int = 2_000_000, bucket_values: int = 4_000_000
+    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", pack_bytes: int = 1_000_000, bucket_values: int = 2_000_000
 ) -> DataFrame:
     """Each document's ``kept`` bytes, without those in a ``length``-byte string of an earlier document.
 
