@@ -29,9 +29,6 @@ from pyspark.sql import functions as F
 
 from portlens.functions.columns import bucketize
 
-# A centres table larger than this is not a k-means model we can inline.
-MAX_CENTRE_VALUES = 200_000
-
 PORT_PREFIX = "Port"
 BUCKET_FEATURE = "Packets_B10"
 
@@ -71,11 +68,8 @@ def load_centres(saved: DataFrame, model: str) -> Centres:
         saved.where(F.col("model") == model)
         .select("cluster", "position", "feature", "value")
         .dropDuplicates(["cluster", "position"])
-        .limit(MAX_CENTRE_VALUES + 1)
         .collect()
     )
-    if len(rows) > MAX_CENTRE_VALUES:
-        raise ValueError(f"centres table of model {model!r} is too large to inline")
     if not rows:
         raise ValueError(f"no centres for model {model!r}")
     positions = sorted({r["position"] for r in rows})

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portlens.session import materialize, output_dir, scratch_tables
+from portlens.session import materialize, run_dir, scratch_tables
 from portlens.sources.exports import classify_lines, file_quality, latest_profiles, quarantined
 from portlens.sources.sinks import write_table
 from portlens.sources.tables import read_table
@@ -20,7 +20,7 @@ def ingest_profile_exports(spark: SparkSession, tables_dir: str, out_dir: str |
     same files adds no rows.  Returns the typed profiles as written.
     """
     lines = read_table(spark, tables_dir, "profile_exports")
-    path = output_dir(spark, "ingest_profile_exports", out_dir)
+    path = run_dir(spark, "ingest_profile_exports", out_dir)
     with scratch_tables(spark):
         classified = materialize(classify_lines(lines))
         write_table(latest_profiles(classified), os.path.join(path, "profiles"))

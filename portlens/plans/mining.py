@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from portlens.operators.items import containing, explode_items, item_frequency, ranked_items, top_items
 from portlens.operators.itemsets import association_rules, mine_itemsets, pair_counts
 from portlens.plans.common import PROFILE_BASKETS_CTE, baskets, port_vocabulary, profiles
-from portlens.session import materialize, output_dir, scratch_tables
+from portlens.session import materialize, run_dir, scratch_tables
 from portlens.sources.sinks import write_itemsets
 from portlens.sources.tables import distinct_profiles
 from portlens.functions.columns import basket, in_order_subset
@@ -155,7 +155,7 @@ def mine_port_sets(spark: SparkSession, tables_dir: str, min_count: int = MINE_M
     typed Parquet; an empty result is written with its schema.  Returns the
     rows read back from the written folders.
     """
-    path = output_dir(spark, "mine_port_sets", out_dir)
+    path = run_dir(spark, "mine_port_sets", out_dir)
     with scratch_tables(spark):
         res = mine_itemsets(baskets(spark, tables_dir), min_count=min_count, max_size=3, min_size=2)
         write_itemsets(res.ordered().select("items", "size", "support"), path)

@@ -11,7 +11,7 @@ from portlens.operators.encoding import one_hot
 from portlens.operators.profiles import daily_counts, failed_rules, scanner_rollup
 from portlens.operators.stats import bucket_counts, correlations, describe, histogram
 from portlens.plans.common import PACKETS_BUCKET_SQL, PROFILE_BASKETS_CTE, profiles
-from portlens.session import materialize, output_dir
+from portlens.session import materialize, run_dir
 from portlens.sources.sinks import write_table
 from portlens.sources.tables import distinct_profiles, profile_baskets
 
@@ -188,7 +188,7 @@ def validate_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     raw = profiles(spark, tables_dir).withColumn("ports", basket("ports_scanned_str"))
     flagged = raw.select("*", failed_rules("ports").alias("rules")).where(F.size("rules") > 0)
-    path = output_dir(spark, "validate_profiles", out_dir)
+    path = run_dir(spark, "validate_profiles", out_dir)
     write_table(flagged.drop("ports").distinct(), path)
     return spark.read.parquet(path).select("id", F.explode("rules").alias("rule"))
 
@@ -215,7 +215,7 @@ WHERE failed
 def dedupe_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The profile table with repeated deliveries removed, written and returned."""
     d = distinct_profiles(profiles(spark, tables_dir))
-    path = output_dir(spark, "dedupe_profiles", out_dir)
+    path = run_dir(spark, "dedupe_profiles", out_dir)
     write_table(d, path)
     return spark.read.parquet(path)
 

@@ -19,7 +19,7 @@ from portlens.operators.clustering import (
 )
 from portlens.operators.reports import flag_clusters, notable_items
 from portlens.plans.common import PACKETS_BUCKET_SQL, PROFILE_BASKETS_CTE, profiles
-from portlens.session import broadcast_if_small, materialize, output_dir, scratch_tables
+from portlens.session import broadcast_if_small, materialize, run_dir, scratch_tables
 from portlens.sources.sinks import write_report, write_table
 from portlens.sources.tables import distinct_profiles, profile_baskets, read_table
 
@@ -234,7 +234,7 @@ def flagged_clusters(spark: SparkSession, tables_dir: str, min_ratio: float = 0.
     ratios = _union(by_model.values())
     flagged = flag_clusters(ratios, _centre_table(spark, centres), min_ratio, keys=("model",))
     flagged = flagged.select("model", "cluster", "size", "label_count", "label_ratio", "center").cache()
-    path = output_dir(spark, "flagged_clusters", out_dir)
+    path = run_dir(spark, "flagged_clusters", out_dir)
     for m, c in centres.items():
         write_report(flagged.where(F.col("model") == m).drop("model").orderBy("cluster"),
                      os.path.join(path, f"model={m}"), "center", c.features)
@@ -316,7 +316,8 @@ def score_profiles_by_day(spark: SparkSession, tables_dir: str, day: str | None
     with dynamic partition overwrite: rerunning a day replaces only that
     day's partition, so reruns never duplicate rows.  ``day`` ('YYYY-MM-DD')
     limits the run to one day (the filter is pushed into the Parquet scan);
-    without it every day present is (re)scored.  Returns the written table.
+    without it every day present is (re)scored.  A day that has no profiles
+    (any more) ends up empty.  Returns the rows of this run.
     """
     from portlens.functions.columns import basket
 
@@ -330,12 +331,16 @@ def score_profiles_by_day(spark: SparkSession, tables_dir: str, day: str | None
         basket("ports_scanned_str").alias("ports"),
     )
     prepared = prepare(d, centres.features)
-    path = output_dir(spark, "score_profiles_by_day", out_dir)
+    path = run_dir(spark, "score_profiles_by_day", out_dir)
     with scratch_tables(spark):
         keys = materialize(score_patterns(prepared, centres))
         scored = attach(prepared, keys, keys.count()).select("day", "id", "cluster", "mirai")
-        write_table(scored, path, partition_by=("day",), dynamic_overwrite=True)
-    return spark.read.parquet(path).select("day", "id", "cluster", "mirai")
+        if day is None:
+            write_table(scored, path, partition_by=("day",), dynamic_overwrite=True)
+        else:
+            scored.drop("day").write.mode("overwrite").parquet(f"{path}/day={day}")
+    written = spark.read.schema(scored.schema).parquet(path).select("day", "id", "cluster", "mirai")
+    return written if day is None else written.where(F.col("day") == F.lit(day).cast("date"))
 
 
 SCORE_PROFILES_BY_DAY_SQL = f"""WITH {ASSIGNED_CTE}

@@ -50,6 +50,14 @@ def output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> st
     return os.path.join(checkpoint_root(spark), "portlens-output", name)
 
 
+def run_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """Folder for the results of one run of a job: ``out_dir`` or a new one.
+
+    Results of earlier runs stay readable.
+    """
+    return out_dir or os.path.join(output_dir(spark, name), uuid.uuid4().hex)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 

@@ -8,6 +8,7 @@ delivered more than once; a repeated ``id`` repeats the whole row, so
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_profiles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read raw scanner profiles (repeated deliveries included).
 
-    For CSV, columns are matched by header name, the port list is always read
+    For CSV, columns are matched by the header of each file, so the files of a
+    folder may order them differently.  Times are read as UTC, the port list is always read
     as text (type inference would turn ``"80"`` into an integer or
     ``"2323-11-22"`` into a date) and the label is parsed to a boolean from
     True/False or 1/0.  Columns missing from the file come back null.
@@ -60,7 +62,15 @@ def read_profiles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
         return spark.read.parquet(path)
     if fmt != "csv":
         raise ValueError(f"unsupported profile format: {fmt}")
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    lines = spark.read.text(path, wholetext=False).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    by_header = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
+    parts = [_typed_profiles(spark.read.option("header", True).csv(row["files"])) for row in by_header]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], PROFILE_SCHEMA))
+
+
+def _typed_profiles(raw: DataFrame) -> DataFrame:
+    """The profile columns of CSV text columns; what does not parse is null."""
     present = set(raw.columns)
     cols = []
     for field in PROFILE_SCHEMA.fields:
@@ -75,6 +85,8 @@ def read_profiles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
             )
         elif isinstance(field.dataType, T.StringType):
             cols.append(F.col(field.name))
+        elif isinstance(field.dataType, T.TimestampType):
+            cols.append(F.concat(F.trim(F.col(field.name)), F.lit("+00:00")).try_cast("timestamp").alias(field.name))
         else:
             cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
     return raw.select(*cols)

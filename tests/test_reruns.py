@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from portlens.plans import clustering, ingest, mining, saved_model
+from portlens.sources.tables import read_profiles
 from tests.conftest import data_dir
 
 
@@ -18,8 +19,10 @@ def test_rerunning_a_day_replaces_only_that_day(spark, scratch_dir):
     per_day = {r.day: r["count"] for r in full.groupBy("day").count().collect()}
     day = sorted(per_day)[3]
     again = saved_model.score_profiles_by_day(spark, tables, day=str(day), out_dir=out)
-    assert {r.day: r["count"] for r in again.groupBy("day").count().collect()} == per_day
-    assert again.select("id").distinct().count() == again.count()
+    assert {r.day: r["count"] for r in again.groupBy("day").count().collect()} == {day: per_day[day]}
+    stored = spark.read.parquet(out)
+    assert {r.day: r["count"] for r in stored.groupBy("day").count().collect()} == per_day
+    assert stored.select("id").distinct().count() == stored.count()
 
 
 def test_rerunning_export_ingest_adds_nothing(spark, scratch_dir):
@@ -80,3 +83,27 @@ def test_ports_label_report_outputs(spark, scratch_dir):
             os.path.join(scratch_dir, "country_drilldown")).collect()
         members = [d.members for d in drill]
         assert members == sorted(members, reverse=True)
+
+
+def test_csv_columns_follow_each_file_and_times_are_utc(spark, scratch_dir):
+    for name, text in {
+        "a": "id,src_ip,Packets,first_seen\n1,10.0.0.1,5,2025-03-03 01:00:00.000\n",
+        "b": "Packets,id,first_seen,src_ip\n7,2,2025-03-03 02:00:00.000,10.0.0.2\n",
+    }.items():
+        with open(f"{scratch_dir}/{name}.csv", "w") as file:
+            file.write(text)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = read_profiles(spark, scratch_dir, "csv").selectExpr("id", "src_ip", "Packets", "unix_timestamp(first_seen) % 86400 AS s").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(map(tuple, rows)) == [(1, "10.0.0.1", 5, 3600), (2, "10.0.0.2", 7, 7200)]
+
+
+def test_results_of_two_runs_stay_readable(spark):
+    first = saved_model.score_profiles_by_day(spark, data_dir("sf0.001"))
+    n = first.count()
+    day = saved_model.score_profiles_by_day(spark, data_dir("sf0.001"), day="2025-03-10")
+    assert 0 < day.count() < n and first.count() == n
+    assert saved_model.score_profiles_by_day(spark, data_dir("sf0.001"), day="1999-01-01").count() == 0
