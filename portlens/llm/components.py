@@ -19,13 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps: list[DataFrame] = []
     while not links.isEmpty():
         # A larger node may point at a smaller one only, so pointers can't form a circle.
-        step, moving = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")), True
-        step = materialize(step)
-        while moving:
+        step = materialize(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
+        while True:
             further = step.select(F.col("node").alias("root"), F.col("root").alias("next"))
-            step = materialize(step.join(further, "root", "left").select("node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
-            moving = not step.filter("moved").isEmpty()
-            step = step.select("node", "root")
+            if step.join(further, "root", "left_semi").isEmpty():
+                break
+            step = materialize(step.join(further, "root", "left").select("node", F.coalesce("next", "root").alias("root")))
         steps.append(step)
         links = materialize(follow(follow(links, "a", step), "b", step).filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     if not steps:

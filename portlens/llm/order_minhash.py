@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -20,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portlens.llm.components import connected_components
+from portlens.llm.components import connected_components, follow
 from portlens.llm.contamination import split_words
 from portlens.session import materialize
 
@@ -64,14 +65,15 @@ def order_sketch(runs: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
 
 
 def alignment_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Runs that the best alignment of two texts pairs up, as a share of all runs of both.
+    """Labelled runs that the best alignment of two texts pairs up, as a share of all runs of both.
 
     Texts that reach ``least`` leave few runs unpaired, and no pair can be
     shifted by more than those.  Only this band is searched, so a share below
-    ``least`` may come out as too small.
+    ``least`` may come out as too small, and is 0 if the lengths rule it out.
     """
-    a, b = labelled_runs(a), labelled_runs(b)
     total = len(a) + len(b)
+    if min(len(a), len(b)) < least * max(len(a), len(b)):
+        return 0.0
     _, left, right = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(left - right) <= total * (1 - least) / (1 + least) + 1
     right = right[near][np.argsort(left[near])]
@@ -102,9 +104,10 @@ def sketch_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 def is_near(least: float):
     def compare(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        # The pairs of one text follow each other, and large groups share their first texts.
+        runs = lru_cache(16)(lambda words: labelled_runs(np.frombuffer(words, "<u2")))
         for left, right in pairs:
-            texts = zip(left, right, strict=True)
-            yield pd.Series([alignment_share(np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2"), least) >= least for a, b in texts], dtype=bool)
+            yield pd.Series([alignment_share(runs(a), runs(b), least) >= least for a, b in zip(left, right, strict=True)], dtype=bool)
 
     return F.pandas_udf(compare, "boolean")
 
@@ -139,13 +142,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
         firsts = [F.min(F.col("id").bitwiseXOR(F.lit(turn))).alias(f"first_{i}") for i, turn in enumerate(turns)]
         led = keyed.groupBy("key").agg(*firsts, F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
         ids = F.array(*[F.col(f"first_{i}").bitwiseXOR(F.lit(turn)) for i, turn in enumerate(turns)])
-        pairs = keyed.join(led.select("key", F.explode(F.array_distinct(ids)).alias("first")), "key").select("id", "root", "first").distinct()
-        pairs = pairs.join(members.select(F.col("id").alias("first"), F.col("root").alias("first_root")), "first").filter("root <> first_root")
+        # The roots of the first texts are looked up once for a group, not once for each member.
+        lookup = members.select(F.col("id").alias("first"), F.col("root").alias("first_root"))
+        leaders = led.select("key", F.explode(F.array_distinct(ids)).alias("first")).join(lookup, "first")
+        leaders = leaders.groupBy("key").agg(F.collect_set(F.struct("first", "first_root")).alias("leaders"))
+        apart = F.filter("leaders", lambda leader: leader["first_root"] != F.col("root"))
+        pairs = keyed.join(leaders, "key").select("id", F.explode(apart["first"]).alias("first"))
         return pairs.select(F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b")).distinct()
 
     def linked(pairs: DataFrame) -> DataFrame:
         a, b = (words.select(F.col("id").alias(c), F.col("words").alias(f"{c}_words")) for c in "ab")
-        return materialize(pairs.join(a, "a").join(b, "b").filter(is_near(similarity)("a_words", "b_words")).select("a", "b"))
+        return pairs.join(a, "a").join(b, "b").filter(is_near(similarity)("a_words", "b_words")).select("a", "b")
 
     single = F.transform("sketch", lambda entry, i: F.xxhash64(entry, i))
     sketches = materialize(texts.select("id", F.col("id").alias("root"), single.alias("entries")))
@@ -153,15 +160,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     # Only texts that share an entry with another one are looked at again.
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     words = materialize(texts.join(involved, "id").select("id", "words"))
-    links = linked(pairs)
-    roots = connected_components(links).select(F.col("node").alias("id"), F.col("root").alias("new"))
-    placed = sketches.join(words.select("id"), "id").join(roots, "id", "left")
+    roots = materialize(connected_components(linked(pairs)))
+    placed = sketches.join(words.select("id"), "id").join(roots.select(F.col("node").alias("id"), F.col("root").alias("new")), "id", "left")
     placed = materialize(placed.select("id", F.coalesce("new", "root").alias("root"), "entries"))
     double = F.flatten(F.transform("entries", lambda x, i: F.transform(F.slice("entries", i + 2, ENTRIES), lambda y: F.xxhash64(x, y))))
     again = groups(placed, double, TURNS).join(pairs, ["a", "b"], "left_anti")
-    roots = connected_components(links.unionByName(linked(again))).withColumnRenamed("node", "text")
-    found = rows.join(copies, "copy", "left").select("id", F.coalesce("text", "id").alias("text"))
-    return found.join(roots, "text", "left").select(F.col("id").alias(id_col), F.coalesce("root", "text").alias("class_id"))
+    # Links between the classes found so far join whole classes.
+    joined = connected_components(follow(follow(linked(again), "a", roots), "b", roots))
+    found = rows.join(copies, "copy", "left").select("id", F.coalesce("text", "id").alias("class_id"))
+    return follow(follow(found, "class_id", roots), "class_id", joined).select(F.col("id").alias(id_col), "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
