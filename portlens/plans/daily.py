@@ -130,8 +130,8 @@ def port_pair_lift_by_day(spark: SparkSession, tables_dir: str, min_percent: flo
     is quiet.  Days on which a pair does not occur have no row.
 
     The overall pairs come from the level-wise miner; the per-day counts
-    reuse its trimming: baskets are collapsed per (day, basket), cut to the
-    frequent ports, and only pairs in the (size-checked, broadcast) frequent
+    cut each basket to the ports of these pairs, collapse equal baskets of a
+    day, and only pairs in the (size-checked, broadcast) frequent
     set are counted.
     """
     from portlens.operators.itemsets import mine_itemsets
@@ -145,7 +145,11 @@ def port_pair_lift_by_day(spark: SparkSession, tables_dir: str, min_percent: flo
                                             F.col("support").alias("_all")))
     n_pairs = pairs.count()
     days = b.groupBy("day").agg(F.count(F.lit(1)).alias("_n_day"))
-    weighted = b.groupBy("day", "ports").agg(F.count(F.lit(1)).alias("weight"))
+    # A port of a frequent pair is held by min_percent of the profiles, so their number
+    # is at most 100 / min_percent times the mean basket size, however many rows there are.
+    paired = [r["port"] for r in pairs.select(F.explode(F.array("a", "b")).alias("port")).distinct().collect()]
+    held = F.array_intersect("ports", F.array(*map(F.lit, paired)).cast("array<string>"))
+    weighted = b.groupBy("day", held.alias("ports")).agg(F.count(F.lit(1)).alias("weight"))
     first = weighted.select("day", "weight", "ports", F.posexplode("ports").alias("p", "a"))
     cand = first.select(
         "day", "weight", "a",

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portlens.operators.encoding import preview
 from portlens.operators.items import containing, explode_items, item_frequency, ranked_items, top_items
 from portlens.operators.itemsets import association_rules, mine_itemsets, pair_counts
 from portlens.plans.common import PROFILE_BASKETS_CTE, baskets, port_vocabulary, profiles
@@ -24,6 +25,25 @@ from portlens.functions.columns import basket, in_order_subset
 MINE_MIN_COUNT = 5000
 
 
+def preview_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five profiles with the lowest ids and their ports in the order written."""
+    first = preview(distinct_profiles(profiles(spark, tables_dir), "ports_scanned_str"), 5, "id")
+    ports = F.array_distinct(F.array_remove(F.transform(F.split("ports_scanned_str", "-"), lambda port: F.trim(port)), ""))
+    return first.withColumn("ports", F.coalesce(ports, F.array().cast("array<string>")))
+
+
+PREVIEW_PROFILES_SQL = """
+WITH profiles AS (SELECT DISTINCT id, ports_scanned_str FROM scanner_profiles ORDER BY id LIMIT 5),
+tokens AS (
+  SELECT p.id, trim(u.token) AS port, min(u.place) AS place
+  FROM profiles p, unnest(string_split(p.ports_scanned_str, '-')) WITH ORDINALITY AS u(token, place)
+  WHERE trim(u.token) <> '' GROUP BY ALL
+)
+SELECT p.id, p.ports_scanned_str, coalesce(list(t.port ORDER BY t.place) FILTER (WHERE t.port IS NOT NULL), []) AS ports
+FROM profiles p LEFT JOIN tokens t USING (id) GROUP BY ALL
+"""
+
+
 def port_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct profile's clean port set, sorted by text."""
     return baskets(spark, tables_dir)

@@ -15,6 +15,7 @@ from tests.conftest import data_dir, duck
 
 # (module in portlens.plans, job function, reference SQL constant)
 CASES = [
+    ("mining", "preview_profiles", "PREVIEW_PROFILES_SQL"),
     ("mining", "port_baskets", "PORT_BASKETS_SQL"),
     ("mining", "profile_ports", "PROFILE_PORTS_SQL"),
     ("mining", "port_frequency", "PORT_FREQUENCY_SQL"),
