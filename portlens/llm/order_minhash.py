@@ -124,51 +124,62 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     compared with the one of the smallest id, not with each other, so that a
     group of any size costs as many comparisons as it has texts.  Texts that
     are then still apart from others of their group meet again in smaller
-    groups, of those that agree in two entries, and are compared with
-    the first text of each in several orders.  A link is lost only if its two texts are never
-    compared and no chain of other links joins them.
+    groups, of those that agree in two entries: first with one other text of
+    each, then, if they are apart even so, with several.  A link is lost only
+    if its two texts are never compared and no chain of other links joins them.
     """
     sketch = F.pandas_udf(sketch_texts, SKETCH)
     rows = materialize(docs.select(F.col(id_col).alias("id"), sketch(text_col).alias("s")).select("id", "s.*"))
     copies = materialize(rows.filter("copy is not null").groupBy("copy").agg(F.min("id").alias("text")))
     texts = rows.join(copies, (rows["copy"] == copies["copy"]) & (rows["id"] == copies["text"])).select("id", "words", "sketch")
 
-    def groups(members: DataFrame, keys: Column, turns: list[int]) -> DataFrame:
-        """Pairs of each text with the first text of each of its groups, in several orders.
-
-        Flipping the same bits of all ids gives another order each time.
-        """
-        keyed = members.select("id", "root", F.explode(keys).alias("key"))
-        firsts = [F.min(F.col("id").bitwiseXOR(F.lit(turn))).alias(f"first_{i}") for i, turn in enumerate(turns)]
-        led = keyed.groupBy("key").agg(*firsts, F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-        ids = F.array(*[F.col(f"first_{i}").bitwiseXOR(F.lit(turn)) for i, turn in enumerate(turns)])
-        # The roots of the first texts are looked up once for a group, not once for each member.
-        lookup = members.select(F.col("id").alias("first"), F.col("root").alias("first_root"))
-        leaders = led.select("key", F.explode(F.array_distinct(ids)).alias("first")).join(lookup, "first")
-        leaders = leaders.groupBy("key").agg(F.collect_set(F.struct("first", "first_root")).alias("leaders"))
-        apart = F.filter("leaders", lambda leader: leader["first_root"] != F.col("root"))
-        pairs = keyed.join(leaders, "key").select("id", F.explode(apart["first"]).alias("first"))
-        return pairs.select(F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b")).distinct()
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        a, b = (words.select(F.col("id").alias(c), F.col("words").alias(f"{c}_words")) for c in "ab")
-        return pairs.join(a, "a").join(b, "b").filter(is_near(similarity)("a_words", "b_words")).select("a", "b")
-
     single = F.transform("sketch", lambda entry, i: F.xxhash64(entry, i))
-    sketches = materialize(texts.select("id", F.col("id").alias("root"), single.alias("entries")))
-    pairs = materialize(groups(sketches, F.col("entries"), [0]))
+    double = F.flatten(F.transform("entries", lambda x, i: F.transform(F.slice("entries", i + 2, ENTRIES), lambda y: F.xxhash64(x, y))))
+    members = materialize(texts.select("id", F.col("id").alias("root"), single.alias("entries")))
+    pairs = materialize(pairs_with_firsts(members, F.col("entries"), TURNS[:1]))
     # Only texts that share an entry with another one are looked at again.
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     words = materialize(texts.join(involved, "id").select("id", "words"))
-    roots = materialize(connected_components(linked(pairs)))
-    placed = sketches.join(words.select("id"), "id").join(roots.select(F.col("node").alias("id"), F.col("root").alias("new")), "id", "left")
-    placed = materialize(placed.select("id", F.coalesce("new", "root").alias("root"), "entries"))
-    double = F.flatten(F.transform("entries", lambda x, i: F.transform(F.slice("entries", i + 2, ENTRIES), lambda y: F.xxhash64(x, y))))
-    again = groups(placed, double, TURNS).join(pairs, ["a", "b"], "left_anti")
-    # Links between the classes found so far join whole classes.
-    joined = connected_components(follow(follow(linked(again), "a", roots), "b", roots))
+    members = members.join(words.select("id"), "id", "left_semi")
+
+    def join_linked(members: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``members`` with one root for all classes that the near ones of ``pairs`` link."""
+        a, b = (words.select(F.col("id").alias(c), F.col("words").alias(f"{c}_words")) for c in "ab")
+        near = pairs.join(a, "a").join(b, "b").filter(is_near(similarity)("a_words", "b_words"))
+        roots = connected_components(near.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+        return materialize(follow(members, "root", roots).select("id", "root", "entries"))
+
+    members = join_linked(members, pairs)
+    for turns in (TURNS[:1], TURNS[1:]):
+        more = materialize(pairs_with_firsts(members, double, turns).join(pairs, ["a", "b"], "left_anti"))
+        members = join_linked(members, more)
+        pairs = pairs.unionByName(more)
     found = rows.join(copies, "copy", "left").select("id", F.coalesce("text", "id").alias("class_id"))
-    return follow(follow(found, "class_id", roots), "class_id", joined).select(F.col("id").alias(id_col), "class_id")
+    classes = members.select(F.col("id").alias("node"), "root")
+    return follow(found, "class_id", classes).select(F.col("id").alias(id_col), "class_id")
+
+
+def pairs_with_firsts(members: DataFrame, keys: Column, turns: list[int]) -> DataFrame:
+    """Pairs (a, b) of each text with the first text of each of its groups, if their roots differ.
+
+    ``members`` has each text's ``id`` and ``root``; ``keys`` are its groups.
+    Each of ``turns`` gives another order of the ids, and so another first
+    text, by flipping the same bits of all of them.
+    """
+    keyed = members.select("id", "root", F.explode(keys).alias("key"))
+    firsts = [F.min(F.col("id").bitwiseXOR(F.lit(turn))).alias(f"first_{i}") for i, turn in enumerate(turns)]
+    led = keyed.groupBy("key").agg(*firsts, F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    ids = F.array(*[F.col(f"first_{i}").bitwiseXOR(F.lit(turn)) for i, turn in enumerate(turns)])
+    # The roots of the first texts are looked up once for a group, not once for each member.
+    lookup = members.select(F.col("id").alias("first"), F.col("root").alias("first_root"))
+    leaders = led.select("key", F.explode(F.array_distinct(ids)).alias("first")).join(lookup, "first")
+    leaders = leaders.groupBy("key").agg(F.collect_set(F.struct("first", "first_root")).alias("leaders"))
+    apart = F.filter("leaders", lambda leader: leader["first_root"] != F.col("root"))
+    pairs = keyed.join(leaders, "key").select("id", "root", F.explode(apart).alias("leader")).select("id", "root", "leader.*")
+    return pairs.select(
+        F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b"),
+        F.greatest("root", "first_root").alias("a_root"), F.least("root", "first_root").alias("b_root"),
+    ).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
