@@ -220,12 +220,9 @@ def score_patterns(prepared: DataFrame, centres: Centres, keys: tuple[str, ...]
     return assign_prepared(patterns, centres, keep_prepared=True)
 
 
-def attach(prepared: DataFrame, scored_keys: DataFrame, n_keys: int) -> DataFrame:
-    """Give prepared rows the cluster of their scoring key (a size-checked broadcast join)."""
-    from portlens.session import broadcast_if_small
-
-    lookup = scored_keys.select("_hp", "_num", "cluster").distinct()
-    return prepared.join(broadcast_if_small(lookup, n_keys), ["_hp", "_num"])
+def attach(prepared: DataFrame, scored_keys: DataFrame) -> DataFrame:
+    """Give prepared rows the cluster of their scoring key."""
+    return prepared.join(scored_keys.select("_hp", "_num", "cluster").distinct(), ["_hp", "_num"])
 
 
 def centroids(prepared: DataFrame, features: list[str], cluster_col: str = "cluster",

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portlens.session import broadcast_if_small
 
 
 def frequency_index(df: DataFrame, col: str, index_col: str = "index") -> tuple[DataFrame, int]:
@@ -37,7 +36,7 @@ def one_hot_vector(index: Column, n_categories: int) -> Column:
 def one_hot(df: DataFrame, col: str, index_col: str = "index", vector_col: str = "one_hot") -> DataFrame:
     """Add a frequency index and its one-hot vector for categorical ``col``."""
     table, n = frequency_index(df, col, index_col)
-    out = df.join(broadcast_if_small(table, n), col, "left")
+    out = df.join(table, col, "left")
     return out.withColumn(vector_col, one_hot_vector(F.col(index_col), n))
 
 

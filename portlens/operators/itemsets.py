@@ -6,7 +6,7 @@ scheme of Agrawal and Srikant (1994), re-expressed as DataFrame aggregations:
 1. identical item sets are collapsed into one weighted row (a partial
    aggregation, so a set held by a third of all rows costs one row per task);
 2. item supports are summed and the infrequent items are removed from every
-   set with a broadcast semi-join (size-checked), then sets are re-collapsed;
+   set with ``array_intersect``, then sets are re-collapsed;
 3. size-s candidates are generated inside each row (``posexplode`` of the
    items after the current prefix), so there is no self-join and no pair
    emission across rows; their weights are summed per itemset;
@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portlens.session import broadcast_if_small, materialize
+from portlens.session import materialize
 
 ITEMSET_SCHEMA = "items array<string>, size int, support bigint"
 
@@ -58,16 +58,15 @@ def item_supports(weighted: DataFrame) -> DataFrame:
     )
 
 
-def _trim_to(weighted: DataFrame, keep_items: DataFrame, n_keep: int, min_len: int) -> DataFrame:
-    """Remove items not in ``keep_items`` from every set; re-collapse."""
-    kept = (
-        weighted.select("items", "weight", F.explode("items").alias("item"))
-        .join(broadcast_if_small(keep_items, n_keep), "item", "left_semi")
-        .groupBy("items")
-        .agg(F.first("weight").alias("weight"), F.array_sort(F.collect_list("item")).alias("trimmed"))
-        .where(F.size("trimmed") >= min_len)
-    )
-    return kept.groupBy(F.col("trimmed").alias("items")).agg(F.sum("weight").alias("weight"))
+def _trim_to(weighted: DataFrame, keep_items: DataFrame, min_len: int) -> DataFrame:
+    """Remove items not in ``keep_items`` from every set; re-collapse.
+
+    The items to keep travel as one array.  With a relative threshold there are at
+    most 100 / percent times the mean set size of them, however many rows there are.
+    """
+    keep = keep_items.agg(F.collect_list("item")).scalar()
+    trimmed = weighted.select(F.sort_array(F.array_intersect("items", keep)).alias("items"), "weight")
+    return trimmed.where(F.size("items") >= min_len).groupBy("items").agg(F.sum("weight").alias("weight"))
 
 
 def _extend(rows: DataFrame) -> DataFrame:
@@ -97,7 +96,7 @@ class MiningResult:
 
     def ordered(self) -> DataFrame:
         """Itemsets with items ordered by single-item support, then text."""
-        return order_by_support(self.itemsets, self.supports, self.n_frequent)
+        return order_by_support(self.itemsets, self.supports)
 
 
 def mine_itemsets(baskets: DataFrame, min_count: int | None = None, min_percent: float | None = None,
@@ -125,7 +124,7 @@ def mine_itemsets(baskets: DataFrame, min_count: int | None = None, min_percent:
             supports.select(F.array("item").alias("items"), F.lit(1).alias("size"), "support")
         )
     if max_size >= 2 and n_frequent >= 2:
-        trimmed = materialize(_trim_to(weighted, supports.select("item"), n_frequent, 2))
+        trimmed = materialize(_trim_to(weighted, supports, 2))
         rows = trimmed.select("weight", F.array().cast("array<string>").alias("prefix"),
                               F.col("items").alias("rest"))
         rows = _extend(rows)  # size-1 prefixes; every item left is frequent
@@ -142,9 +141,7 @@ def mine_itemsets(baskets: DataFrame, min_count: int | None = None, min_percent:
                                             F.lit(size).alias("size"), "support"))
             if size == max_size or n_sets == 0:
                 break
-            rows = rows.where(F.size("rest") > 0).join(
-                broadcast_if_small(counts.select("prefix"), n_sets), "prefix", "left_semi"
-            )
+            rows = rows.where(F.size("rest") > 0).join(counts.select("prefix"), "prefix", "left_semi")
     if levels:
         out = levels[0]
         for lv in levels[1:]:
@@ -156,7 +153,7 @@ def mine_itemsets(baskets: DataFrame, min_count: int | None = None, min_percent:
     return MiningResult(out, supports, n_frequent, n, min_count)
 
 
-def order_by_support(itemsets: DataFrame, supports: DataFrame, n_supports: int) -> DataFrame:
+def order_by_support(itemsets: DataFrame, supports: DataFrame) -> DataFrame:
     """Reorder each set's items by single-item support descending, then text.
 
     ``supports`` is (item, support) for at least every item in the sets.
@@ -164,7 +161,7 @@ def order_by_support(itemsets: DataFrame, supports: DataFrame, n_supports: int)
     """
     keyed = itemsets.select("*", F.posexplode("items").alias("_pos", "item"))
     sup = supports.select("item", F.col("support").alias("_item_support"))
-    joined = keyed.join(broadcast_if_small(sup, n_supports), "item")
+    joined = keyed.join(sup, "item")
     other = [c for c in itemsets.columns if c != "items"]
     regrouped = joined.groupBy("items", *other).agg(
         F.array_sort(F.collect_list(F.struct(F.negative("_item_support").alias("k"),
@@ -228,8 +225,8 @@ def grouped_frequent_pairs(baskets: DataFrame, group_col: str, min_percent: floa
 
     Same scheme as ``mine_itemsets`` with every step keyed by the group as
     well: sets are collapsed per (group, set), per-group thresholds come from
-    the collapsed weights, infrequent (group, item)s are removed with a
-    semi-join, and pairs are generated inside rows.  Result: group, items
+    the collapsed weights, each set is cut to the frequent items of its
+    group, and pairs are generated inside rows.  Result: group, items
     (text order), support.
     """
     frac = Fraction(str(min_percent)) / 100
@@ -242,22 +239,20 @@ def grouped_frequent_pairs(baskets: DataFrame, group_col: str, min_percent: floa
         F.greatest(F.lit(1), ((F.col("n") * num + (den - 1)) / den).cast("bigint")).alias("min_count"),
     )
     thresholds = materialize(thresholds)
-    n_groups = thresholds.count()
     supports = (
         weighted.select(group_col, "weight", F.explode("items").alias("item"))
         .groupBy(group_col, "item").agg(F.sum("weight").alias("support"))
-        .join(broadcast_if_small(thresholds, n_groups), group_col)
+        .join(thresholds, group_col)
         .where(F.col("support") >= F.col("min_count"))
-        .select(group_col, "item")
+        .groupBy(group_col)
+        .agg(F.collect_list("item").alias("keep"))
     )
-    supports = materialize(supports)
-    n_frequent = supports.count()
     trimmed = (
-        weighted.select(group_col, "items", "weight", F.explode("items").alias("item"))
-        .join(broadcast_if_small(supports, n_frequent), [group_col, "item"], "left_semi")
-        .groupBy(group_col, "items")
-        .agg(F.first("weight").alias("weight"), F.array_sort(F.collect_list("item")).alias("trimmed"))
+        weighted.join(materialize(supports), group_col)
+        .select(group_col, "weight", F.sort_array(F.array_intersect("items", "keep")).alias("trimmed"))
         .where(F.size("trimmed") >= 2)
+        .groupBy(group_col, "trimmed")
+        .agg(F.sum("weight").alias("weight"))
     )
     first = trimmed.select(group_col, "weight", "trimmed", F.posexplode("trimmed").alias("p", "a"))
     pairs = first.select(
@@ -266,7 +261,7 @@ def grouped_frequent_pairs(baskets: DataFrame, group_col: str, min_percent: floa
     )
     counted = pairs.groupBy(group_col, "a", "b").agg(F.sum("weight").alias("support"))
     return (
-        counted.join(broadcast_if_small(thresholds, n_groups), group_col)
+        counted.join(thresholds, group_col)
         .where(F.col("support") >= F.col("min_count"))
         .select(group_col, F.array("a", "b").alias("items"), F.col("support").cast("bigint"))
     )

@@ -9,7 +9,7 @@ from portlens.functions.columns import basket, session_day
 from portlens.operators.items import top_items
 from portlens.operators.itemsets import grouped_frequent_pairs
 from portlens.plans.common import PROFILE_BASKETS_CTE, profiles
-from portlens.session import broadcast_if_small
+from portlens.session import materialize
 from portlens.sources.tables import profile_baskets
 
 _DAY = "CAST(timezone('UTC', p.first_seen) AS DATE)"
@@ -91,32 +91,27 @@ def approx_packets_quantiles(spark: SparkSession, tables_dir: str,
     )
 
 
-def approx_top_ports(spark: SparkSession, tables_dir: str, k: int = 50, rsd: float = 0.0075) -> DataFrame:
+def approx_top_ports(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """Estimated top-k ports by the number of distinct profiles scanning them.
 
-    Two passes over the raw rows, neither of which shuffles rows by id:
+    Two passes over the raw rows, neither of which shuffles rows by id.  Both
+    count distinct ids, so repeated deliveries change nothing:
 
-    1. exact per-port row counts (repeated deliveries included, so each is an
-       upper bound on the port's profile count), pre-aggregated map-side;
-       ports within half of the k-th largest count are candidates;
-    2. for candidates only (a size-checked broadcast semi-join), a fine
-       HyperLogLog++ sketch of distinct profile ids per port.
+    1. a small HyperLogLog++ sketch (half a kilobyte, standard error 5%) for
+       every port; ports with at least half of the k-th largest estimate are
+       candidates, so one is missed only if two estimates together are off by
+       more than six standard errors each;
+    2. for candidates only, a sketch of 2^17 registers (standard error 0.3%).
 
-    Restricting the fine sketch to candidates keeps its per-task memory
-    bounded by the candidate count instead of by every junk port text.
+    The fine sketches' memory is bounded by the candidate count instead of by
+    every junk port text.
     """
     e = profiles(spark, tables_dir).select("id", F.explode(basket("ports_scanned_str")).alias("port"))
-    raw = e.groupBy("port").agg(F.count(F.lit(1)).alias("rows")).cache()
-    kth = raw.orderBy(F.col("rows").desc()).limit(k).agg(F.min("rows")).first()[0]
-    if kth is None:
-        return spark.createDataFrame([], "port string, estimate double")
-    candidates = raw.where(F.col("rows") * 2 >= kth).select("port").cache()
-    n_candidates = candidates.count()
-    est = (
-        e.join(broadcast_if_small(candidates, n_candidates), "port", "left_semi")
-        .groupBy("port")
-        .agg(F.approx_count_distinct("id", rsd).cast("double").alias("estimate"))
-    )
+    coarse = materialize(e.groupBy("port").agg(F.approx_count_distinct("id", 0.05).alias("about")))
+    kth = top_items(coarse, k, count_col="about").agg(F.min("about")).scalar()
+    candidates = coarse.where(F.col("about") * 2 >= kth).select("port")
+    fine = e.join(candidates, "port", "left_semi").groupBy("port").agg(F.hll_sketch_agg("id", 17).alias("ids"))
+    est = fine.select("port", F.hll_sketch_estimate("ids").cast("double").alias("estimate"))
     return top_items(est, k, count_col="estimate").select("port", "estimate")
 
 
@@ -131,11 +126,9 @@ def port_pair_lift_by_day(spark: SparkSession, tables_dir: str, min_percent: flo
 
     The overall pairs come from the level-wise miner; the per-day counts
     cut each basket to the ports of these pairs, collapse equal baskets of a
-    day, and only pairs in the (size-checked, broadcast) frequent
-    set are counted.
+    day, and only the frequent pairs are counted.
     """
     from portlens.operators.itemsets import mine_itemsets
-    from portlens.session import materialize
 
     b = materialize(profile_baskets(profiles(spark, tables_dir), "first_seen").select(
         session_day("first_seen").alias("day"), "ports"
@@ -143,7 +136,6 @@ def port_pair_lift_by_day(spark: SparkSession, tables_dir: str, min_percent: flo
     res = mine_itemsets(b.select("ports"), min_percent=min_percent, max_size=2, min_size=2)
     pairs = materialize(res.itemsets.select(F.col("items")[0].alias("a"), F.col("items")[1].alias("b"),
                                             F.col("support").alias("_all")))
-    n_pairs = pairs.count()
     days = b.groupBy("day").agg(F.count(F.lit(1)).alias("_n_day"))
     # A port of a frequent pair is held by min_percent of the profiles, so their number
     # is at most 100 / min_percent times the mean basket size, however many rows there are.
@@ -154,7 +146,7 @@ def port_pair_lift_by_day(spark: SparkSession, tables_dir: str, min_percent: flo
     cand = first.select(
         "day", "weight", "a",
         F.explode(F.slice("ports", F.col("p") + 2, F.greatest(F.size("ports"), F.lit(1)))).alias("b"),
-    ).join(broadcast_if_small(pairs, n_pairs), ["a", "b"])
+    ).join(pairs, ["a", "b"])
     daily = cand.groupBy("day", "a", "b", "_all").agg(F.sum("weight").alias("support"))
     share = F.col("support") / F.col("_n_day")
     return daily.join(days, "day").select(

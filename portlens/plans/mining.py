@@ -374,19 +374,16 @@ MIRAI_PORT_SETS_SQL = _sets_sql("(SELECT CAST(ceil(count(*) / 100.0) AS BIGINT)
 def service_category_label_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per service category: profiles scanning any of its ports, and their Mirai share.
 
-    Ports are matched to ``port_services`` by exact text (a fixed lookup,
-    counted before it is broadcast); a profile counts once per category
+    Ports are matched to ``port_services`` by exact text; a profile counts once per category
     however many of its ports fall in it.  Unnamed ports have no category.
     """
-    from portlens.session import broadcast_if_small
     from portlens.sources.tables import read_table
 
-    lookup = read_table(spark, tables_dir, "port_services").select("port", "category").distinct().cache()
-    n_lookup = lookup.count()
+    lookup = read_table(spark, tables_dir, "port_services").select("port", "category").distinct()
     b = baskets(spark, tables_dir, "mirai")
     per_profile = (
         b.select("id", "mirai", F.explode("ports").alias("port"))
-        .join(broadcast_if_small(lookup, n_lookup), "port")
+        .join(lookup, "port")
         .select("id", "mirai", "category")
         .distinct()
     )

@@ -19,7 +19,7 @@ from portlens.operators.clustering import (
 )
 from portlens.operators.reports import flag_clusters, notable_items
 from portlens.plans.common import PACKETS_BUCKET_SQL, PROFILE_BASKETS_CTE, profiles
-from portlens.session import broadcast_if_small, materialize, run_dir, scratch_tables
+from portlens.session import materialize, run_dir, scratch_tables
 from portlens.sources.sinks import write_report, write_table
 from portlens.sources.tables import distinct_profiles, profile_baskets, read_table
 
@@ -66,7 +66,7 @@ def _assigned_rows(spark: SparkSession, tables_dir: str, models=MODELS, extra: t
     for m, c in centres.items():
         prepared = prepare(base, c.features)
         keys = materialize(score_patterns(prepared, c))
-        out[m] = attach(prepared, keys, keys.count()).withColumn("model", F.lit(m))
+        out[m] = attach(prepared, keys).withColumn("model", F.lit(m))
     return out
 
 
@@ -299,7 +299,7 @@ def cluster_members(spark: SparkSession, tables_dir: str, cluster: int = 2,
         "id", "src_ip", "Country", "mirai", "Packets", basket("ports_scanned_str").alias("ports")
     ), centres.features)
     keys = materialize(score_patterns(raw, centres).where(F.col("cluster") == cluster))
-    hits = raw.join(broadcast_if_small(keys.select("_hp", "_num"), keys.count()), ["_hp", "_num"], "left_semi")
+    hits = raw.join(keys.select("_hp", "_num"), ["_hp", "_num"], "left_semi")
     return distinct_profiles(hits, "src_ip", "Country", "mirai", "Packets")
 
 
@@ -334,7 +334,7 @@ def score_profiles_by_day(spark: SparkSession, tables_dir: str, day: str | None
     path = run_dir(spark, "score_profiles_by_day", out_dir)
     with scratch_tables(spark):
         keys = materialize(score_patterns(prepared, centres))
-        scored = attach(prepared, keys, keys.count()).select("day", "id", "cluster", "mirai")
+        scored = attach(prepared, keys).select("day", "id", "cluster", "mirai")
         if day is None:
             write_table(scored, path, partition_by=("day",), dynamic_overwrite=True)
         else:

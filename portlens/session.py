@@ -10,12 +10,6 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a computed lookup table may have before it is
-# broadcast instead of shuffled.  Tables here are item vocabularies, frequent
-# itemsets and centre tables, whose rows are a few dozen bytes each.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -103,12 +97,3 @@ def scratch_tables(spark: SparkSession):
         for p in made:
             path = jvm.org.apache.hadoop.fs.Path(p)
             path.getFileSystem(conf).delete(path, True)
-
-
-def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the row count is known to be small.
-
-    ``rows`` must be the table's actual row count.  Above the limit the join
-    falls back to a shuffle join (sort-merge, with AQE's skew handling).
-    """
-    return F.broadcast(df) if rows <= limit else df

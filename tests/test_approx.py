@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from portlens.plans import daily, mining
 from portlens.sources.tables import read_table
 from tests.conftest import data_dir
+from tests.fixtures import full_profile
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +60,11 @@ def test_top_ports_bounds(spark, tables):
     for port, c in exact.items():
         if c > c50 + 0.01 * n:
             assert port in est
+
+
+def test_repeated_deliveries_dont_displace_a_port(spark, tables, scratch_dir):
+    schema = read_table(spark, tables, "scanner_profiles").schema
+    rows = [full_profile(i, "80") for i in range(100)] + [full_profile(i, "23") for i in range(100, 110)] * 50
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/scanner_profiles.parquet")
+    top = daily.approx_top_ports(spark, scratch_dir, k=1).collect()
+    assert [(r.port, round(r.estimate)) for r in top] == [("80", 100)]

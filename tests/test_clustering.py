@@ -48,7 +48,6 @@ def test_fit_laws(profiles):
     joined = fit.assigned.join(rescored, "id")
     assert joined.where("cluster != again").count() == 0
     assert feats[0] == "Packets_B10" and feats[1:] == ["Port" + p for p in VOCAB]
-    fit.release()
 
 
 def test_ports_only_fit_keeps_every_profile(profiles):
@@ -56,7 +55,6 @@ def test_ports_only_fit_keeps_every_profile(profiles):
     assert fit.profiles == 300
     for r in fit.centers.collect():
         assert all(0.0 <= v <= 1.0 for v in r.center)
-    fit.release()
 
 
 def test_nearest_centre_brute_force_and_ties(spark):
@@ -81,7 +79,7 @@ def test_scoring_by_key_equals_row_scoring(profiles):
                       [[1.0, 1, 1, 0, 0, 0], [3.0, 0, 0, 1, 1, 0], [0.0, 0, 0, 0, 0, 1]])
     prepared = prepare(profiles, centres.features)
     keys = score_patterns(prepared, centres).cache()
-    by_key = {r.id: r.cluster for r in attach(prepared, keys, keys.count()).collect()}
+    by_key = {r.id: r.cluster for r in attach(prepared, keys).collect()}
     by_row = {r.id: r.cluster for r in assign(profiles, centres).collect()}
     assert by_key == by_row
     assert keys.agg(F.sum("_n")).first()[0] == len(by_row)
@@ -104,7 +102,6 @@ def test_fit_with_one_optimum_recovers_distinct_vectors(profiles):
     groups = sorted(r[1] for r in prepare(profiles, ["Port" + p for p in vocab])
                     .groupBy("_hp").count().collect())
     assert sizes == groups
-    fit.release()
 
 
 def test_relabel_by_size(spark):
