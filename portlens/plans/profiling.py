@@ -169,8 +169,7 @@ def country_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The index follows MLlib's StringIndexer (frequency descending) and the
     encoding OneHotEncoder's default of dropping the last category.  The
-    category table has one row per country code; it is counted before being
-    broadcast.
+    category table has one row per country code.
     """
     d = distinct_profiles(profiles(spark, tables_dir), "Country").select(
         "id", normalized_country("Country").alias("country")
