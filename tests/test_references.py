@@ -105,3 +105,12 @@ def test_days_and_times_ignore_the_session_time_zone(spark, scratch_dir, module,
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert_same_rows(rows, duck(tables).execute(getattr(m, sql)).fetchall())
+
+
+def test_port_sets_match_at_a_threshold_that_small_tables_reach(spark, scratch_dir):
+    from portlens.plans import mining
+
+    tables = data_dir("sf0.01")
+    rows = mining.mine_port_sets(spark, tables, min_count=300, out_dir=scratch_dir).collect()
+    assert {r["size"] for r in rows} == {2, 3}
+    assert_same_rows(rows, duck(tables).execute(mining._sets_sql("300")).fetchall())
