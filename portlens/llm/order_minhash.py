@@ -30,7 +30,9 @@ ENTRIES, KEPT = 20, 4
 #: Orders in which texts are compared with the first of their group.
 TURNS = [0, *(0x1F3D5B79A8C6E42 * k % 2**62 for k in range(1, 8))]
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SKETCH = "struct<copy binary, words binary, sketch array<long>>"
+#: Numbers of 64 bits that mark which runs a text has.
+MARKS = 16
+SKETCH = "struct<copy binary, words binary, sketch array<long>, runs int, marks array<long>>"
 
 
 def labelled_runs(words: np.ndarray) -> np.ndarray:
@@ -64,6 +66,12 @@ def order_sketch(runs: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     return np.concatenate(entries).view(np.int64)
 
 
+def run_marks(runs: np.ndarray) -> np.ndarray:
+    """Bits that each run flips one of, so that two texts differ in as many runs as bits at least."""
+    flips = np.bincount((runs % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) % 2
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def alignment_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Labelled runs that the best alignment of two texts pairs up, as a share of all runs of both.
 
@@ -93,13 +101,14 @@ def sketch_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for text in texts:
             words = split_words(text)
             if not words:
-                rows.append((None, None, None))
+                rows.append((None,) * 5)
                 continue
             # Two bytes a word are enough: five words in a row are compared.
             numbers = np.fromiter(map(crc32, words), np.uint32, len(words)).astype("<u2")
             copy = hashlib.blake2b(b" ".join(words), digest_size=16).digest()
-            rows.append((copy, numbers.tobytes(), order_sketch(labelled_runs(numbers), multipliers)))
-        yield pd.DataFrame(rows, columns=["copy", "words", "sketch"], dtype=object)
+            runs = labelled_runs(numbers)
+            rows.append((copy, numbers.tobytes(), order_sketch(runs, multipliers), len(runs), run_marks(runs)))
+        yield pd.DataFrame(rows, columns=["copy", "words", "sketch", "runs", "marks"], dtype=object)
 
 
 def is_near(least: float):
@@ -121,21 +130,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     class.  A row comes back for each row of ``docs``.
 
     Equal texts take part once.  Of the texts that agree in an entry, all are
-    compared with the one of the smallest id, not with each other, so that a
-    group of any size costs as many comparisons as it has texts.  Texts that
-    are then still apart from others of their group meet again in smaller
-    groups, of those that agree in two entries: first with one other text of
-    each, then, if they are apart even so, with several.  A link is lost only
-    if its two texts are never compared and no chain of other links joins them.
+    first compared with the one of the smallest id, which joins most of a large
+    group at the cost of one comparison a text.  Texts that are then still
+    apart from others of their group meet again in smaller groups, of those
+    that agree in two entries: first with one other text of each, then, if they
+    are apart even so, with several.  In the end all texts that agree in an
+    entry and are still apart are compared with each other, unless they differ
+    in too many runs.  So a link is lost only if its two texts agree in no entry
+    and no chain of other links joins them.
     """
     sketch = F.pandas_udf(sketch_texts, SKETCH)
     rows = materialize(docs.select(F.col(id_col).alias("id"), sketch(text_col).alias("s")).select("id", "s.*"))
     copies = materialize(rows.filter("copy is not null").groupBy("copy").agg(F.min("id").alias("text")))
-    texts = rows.join(copies, (rows["copy"] == copies["copy"]) & (rows["id"] == copies["text"])).select("id", "words", "sketch")
+    texts = rows.join(copies, (rows["copy"] == copies["copy"]) & (rows["id"] == copies["text"])).select("id", "words", "sketch", "runs", "marks")
 
     single = F.transform("sketch", lambda entry, i: F.xxhash64(entry, i))
     double = F.flatten(F.transform("entries", lambda x, i: F.transform(F.slice("entries", i + 2, ENTRIES), lambda y: F.xxhash64(x, y))))
-    members = materialize(texts.select("id", F.col("id").alias("root"), single.alias("entries")))
+    members = materialize(texts.select("id", F.col("id").alias("root"), single.alias("entries"), "runs", "marks"))
     pairs = materialize(pairs_with_firsts(members, F.col("entries"), TURNS[:1]))
     # Only texts that share an entry with another one are looked at again.
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -147,13 +158,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
         a, b = (words.select(F.col("id").alias(c), F.col("words").alias(f"{c}_words")) for c in "ab")
         near = pairs.join(a, "a").join(b, "b").filter(is_near(similarity)("a_words", "b_words"))
         roots = connected_components(near.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
-        return materialize(follow(members, "root", roots).select("id", "root", "entries"))
+        return materialize(follow(members, "root", roots).select(members.columns))
 
     members = join_linked(members, pairs)
     for turns in (TURNS[:1], TURNS[1:]):
         more = materialize(pairs_with_firsts(members, double, turns).join(pairs, ["a", "b"], "left_anti"))
         members = join_linked(members, more)
         pairs = pairs.unionByName(more)
+    members = join_linked(members, materialize(pairs_apart(members, similarity)))
     found = rows.join(copies, "copy", "left").select("id", F.coalesce("text", "id").alias("class_id"))
     classes = members.select(F.col("id").alias("node"), "root")
     return follow(found, "class_id", classes).select(F.col("id").alias(id_col), "class_id")
@@ -182,6 +194,23 @@ def pairs_with_firsts(members: DataFrame, keys: Column, turns: list[int]) -> Dat
     ).distinct()
 
 
+def pairs_apart(members: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of texts that share an entry, have different roots and may be near.
+
+    Left out are only pairs whose ``runs`` and ``marks`` show that they differ
+    in more runs than texts can that reach ``least``.
+    """
+    keyed = members.select("id", "root", "runs", "marks", F.explode("entries").alias("key"))
+    mixed = keyed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    keyed = materialize(keyed.join(mixed, "key", "left_semi"))
+    a, b = (keyed.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "root", "runs", "marks")]) for side in "ab")
+    most = (F.col("a_runs") + F.col("b_runs")) * ((1 - least) / (1 + least)) + 0.001  # for rounding
+    flipped = sum((F.bit_count(F.col("a_marks")[i].bitwiseXOR(F.col("b_marks")[i])) for i in range(MARKS)), F.lit(0))
+    may_be_near = (F.abs(F.col("a_runs") - F.col("b_runs")) <= most) & (flipped <= most)
+    pairs = a.join(b, (a["key"] == b["key"]) & (F.col("a_root") > F.col("b_root")) & may_be_near)
+    return pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), "a_root", "b_root").distinct()
+
+
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` with one row of each class, that of the smallest id; rows of equal id count as copies."""
     classes = near_duplicate_classes(docs, id_col=id_col, **options)

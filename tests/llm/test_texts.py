@@ -68,6 +68,14 @@ def test_near_copies_share_a_class(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(texts) - 5
 
 
+def test_near_texts_meet_if_the_first_of_their_group_is_near_to_neither(spark):
+    # Made-up texts. With this seed the last two agree in one entry only, and the first one has it too.
+    w = words(random.Random(1173), 58).split()
+    rows = [(0, " ".join(w[:40] + w[44:])), (1, " ".join(w[:40])), (2, " ".join(w[4:44]))]
+    classes = order_minhash.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dict(classes.collect()) == {0: 0, 1: 1, 2: 1}
+
+
 def test_repeated_passages_are_cut_from_later_documents(docs, texts):
     docs = docs.filter("doc_id <> 4")
     found, seen = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs, bucket_values=50).collect()}, set()
