@@ -14,6 +14,7 @@ import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
@@ -27,12 +28,14 @@ from portlens.session import materialize
 
 RUN = 5
 ENTRIES, KEPT = 20, 4
+#: Texts of so few runs also meet by what is left without some of their runs.
+FEW = 14
 #: Orders in which texts are compared with the first of their group.
 TURNS = [0, *(0x1F3D5B79A8C6E42 * k % 2**62 for k in range(1, 8))]
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Numbers of 64 bits that mark which runs a text has.
 MARKS = 16
-SKETCH = "struct<copy binary, words binary, sketch array<long>, runs int, marks array<long>>"
+SKETCH = "struct<copy binary, words binary, sketch array<long>, runs int, marks array<long>, rests array<long>>"
 
 
 def labelled_runs(words: np.ndarray) -> np.ndarray:
@@ -52,6 +55,27 @@ def labelled_runs(words: np.ndarray) -> np.ndarray:
     return runs ^ (runs >> np.uint64(29))
 
 
+def sequence_hashes(runs: np.ndarray) -> np.ndarray:
+    """One hash for each row of runs, which depends on their order."""
+    hashes = np.zeros(len(runs), np.uint64)
+    for column in runs.T:
+        hashes = (hashes ^ (hashes >> np.uint64(31))) * MIX + column
+    return hashes
+
+
+def rest_hashes(runs: np.ndarray) -> np.ndarray:
+    """Hashes of a text of few runs without each choice of up to a fifth of them, none for longer texts.
+
+    Two texts of which 0.8 align leave out a fifth of their runs at most, so
+    they have a hash in common.
+    """
+    n = len(runs)
+    if n > FEW:
+        return np.zeros(0, np.int64)
+    rests = [sequence_hashes(runs[np.array(list(combinations(range(n), n - k)))]) for k in range(n // 5 + 1)]
+    return np.concatenate(rests).view(np.int64)
+
+
 def order_sketch(runs: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     """One hash for each multiplier, of the runs it makes smallest, in text order."""
     kept, entries = min(KEPT, len(runs)), []
@@ -59,10 +83,7 @@ def order_sketch(runs: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     for i in range(0, len(multipliers), at_once):
         hashes = runs[None, :] * multipliers[i : i + at_once, None]
         smallest = np.sort(np.argpartition(hashes, kept - 1, axis=1)[:, :kept], axis=1)
-        entry = np.zeros(len(hashes), np.uint64)
-        for k in range(kept):
-            entry = (entry ^ (entry >> np.uint64(31))) * MIX + runs[smallest[:, k]]
-        entries.append(entry)
+        entries.append(sequence_hashes(runs[smallest]))
     return np.concatenate(entries).view(np.int64)
 
 
@@ -101,14 +122,14 @@ def sketch_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for text in texts:
             words = split_words(text)
             if not words:
-                rows.append((None,) * 5)
+                rows.append((None,) * 6)
                 continue
             # Two bytes a word are enough: five words in a row are compared.
             numbers = np.fromiter(map(crc32, words), np.uint32, len(words)).astype("<u2")
             copy = hashlib.blake2b(b" ".join(words), digest_size=16).digest()
             runs = labelled_runs(numbers)
-            rows.append((copy, numbers.tobytes(), order_sketch(runs, multipliers), len(runs), run_marks(runs)))
-        yield pd.DataFrame(rows, columns=["copy", "words", "sketch", "runs", "marks"], dtype=object)
+            rows.append((copy, numbers.tobytes(), order_sketch(runs, multipliers), len(runs), run_marks(runs), rest_hashes(runs)))
+        yield pd.DataFrame(rows, columns=["copy", "words", "sketch", "runs", "marks", "rests"], dtype=object)
 
 
 def is_near(least: float):
@@ -137,16 +158,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     are apart even so, with several.  In the end all texts that agree in an
     entry and are still apart are compared with each other, unless they differ
     in too many runs.  So a link is lost only if its two texts agree in no entry
-    and no chain of other links joins them.
+    and no chain of other links joins them.  Short texts have more entries, by
+    which all pairs of a similarity of 0.8 meet.
     """
     sketch = F.pandas_udf(sketch_texts, SKETCH)
     rows = materialize(docs.select(F.col(id_col).alias("id"), sketch(text_col).alias("s")).select("id", "s.*"))
     copies = materialize(rows.filter("copy is not null").groupBy("copy").agg(F.min("id").alias("text")))
-    texts = rows.join(copies, (rows["copy"] == copies["copy"]) & (rows["id"] == copies["text"])).select("id", "words", "sketch", "runs", "marks")
+    texts = rows.join(copies, (rows["copy"] == copies["copy"]) & (rows["id"] == copies["text"])).select("id", "words", "sketch", "runs", "marks", "rests")
 
     single = F.transform("sketch", lambda entry, i: F.xxhash64(entry, i))
-    double = F.flatten(F.transform("entries", lambda x, i: F.transform(F.slice("entries", i + 2, ENTRIES), lambda y: F.xxhash64(x, y))))
-    members = materialize(texts.select("id", F.col("id").alias("root"), single.alias("entries"), "runs", "marks"))
+    sketched = F.slice("entries", 1, ENTRIES)
+    double = F.flatten(F.transform(sketched, lambda x, i: F.transform(F.slice(sketched, i + 2, ENTRIES), lambda y: F.xxhash64(x, y))))
+    members = materialize(texts.select("id", F.col("id").alias("root"), F.concat(single, "rests").alias("entries"), "runs", "marks"))
     pairs = materialize(pairs_with_firsts(members, F.col("entries"), TURNS[:1]))
     # Only texts that share an entry with another one are looked at again.
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()

@@ -76,6 +76,14 @@ def test_near_texts_meet_if_the_first_of_their_group_is_near_to_neither(spark):
     assert dict(classes.collect()) == {0: 0, 1: 1, 2: 1}
 
 
+@pytest.mark.parametrize(("seed", "n", "more"), [(78, 8, 1), (699, 12, 2)])
+def test_short_texts_with_a_few_more_words_share_a_class(spark, seed, n, more):
+    # Made-up texts. With these seeds they agree in no entry of the sketch.
+    w = words(random.Random(seed), n + more).split()
+    docs = spark.createDataFrame([(1, " ".join(w[:n])), (2, " ".join(w)), (3, "three other words")], "doc_id long, text string")
+    assert dict(order_minhash.near_duplicate_classes(docs).collect()) == {1: 1, 2: 1, 3: 3}
+
+
 def test_repeated_passages_are_cut_from_later_documents(docs, texts):
     docs = docs.filter("doc_id <> 4")
     found, seen = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs, bucket_values=50).collect()}, set()
