@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portlens.llm.columns import unused
 from portlens.llm.components import connected_components, follow
 from portlens.llm.contamination import split_words
 from portlens.session import materialize
@@ -234,8 +235,16 @@ def pairs_apart(members: DataFrame, least: float) -> DataFrame:
     return pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), "a_root", "b_root").distinct()
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one row of each class, that of the smallest id; rows of equal id count as copies."""
-    classes = near_duplicate_classes(docs, id_col=id_col, **options)
-    firsts = classes.filter(F.col(id_col) == F.col("class_id")).select(id_col).distinct()
-    return docs.join(firsts, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns)
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one row of each class, that of the smallest id; rows of equal id count as copies.
+
+    Rows without an id take part by their text: equal texts count as copies, and
+    a near duplicate with an id below 2^62 is kept before them.
+    """
+    (key,) = unused(docs, "key")
+    # From 2^62 on, so that ids that were counted up are smaller.
+    of_text = F.shiftrightunsigned(F.xxhash64(text_col), 2).bitwiseOR(F.lit(2**62))
+    keyed = docs.withColumn(key, F.coalesce(F.col(id_col).cast("long"), of_text))
+    classes = near_duplicate_classes(keyed, id_col=key, text_col=text_col, **options)
+    firsts = classes.filter(F.col(key) == F.col("class_id")).select(key).distinct()
+    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).select(docs.columns)

@@ -84,6 +84,14 @@ def test_short_texts_with_a_few_more_words_share_a_class(spark, seed, n, more):
     assert dict(order_minhash.near_duplicate_classes(docs).collect()) == {1: 1, 2: 1, 3: 3}
 
 
+def test_documents_without_an_id_are_told_apart_by_their_text(spark):
+    # Made-up texts: a near copy of one with an id, one twice without an id, and no text.
+    w = words(random.Random(3), 100)
+    rows = [(7, w), (None, w + " more"), (None, "some other text"), (None, "some other text"), (None, None), (8, None)]
+    kept = order_minhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert set(map(tuple, kept)) == {(7, w), (None, "some other text"), (None, None), (8, None)} and len(kept) == 4
+
+
 def test_repeated_passages_are_cut_from_later_documents(docs, texts):
     docs = docs.filter("doc_id <> 4")
     found, seen = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs, bucket_values=50).collect()}, set()
