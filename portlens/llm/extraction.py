@@ -52,6 +52,9 @@ LABELLED = [
     (UNMARKED, 5, 0.0, 3, 0.0, 0, 0.0, 0), (UNMARKED, 3, 0.0, 3, 0.0, 4, 0.0, 0), (UNMARKED, 1, 0.0, 2, 1.0, 2, 0.0, 0),
     (UNMARKED, 8, 0.0, 6, 0.0, 3, 0.0, 0), (UNMARKED, 2, 0.0, 0, 0.0, 1, 1.0, 0), (UNMARKED, 9, 1.0, 9, 1.0, 9, 1.0, 0),
     (UNMARKED, 5, 0.2, 3, 0.0, 0, 0.0, 0), (UNMARKED, 2, 0.5, 70, 0.0, 3, 1.0, 0), (UNMARKED, 25, 0.7, 60, 0.0, 50, 0.0, 0),
+    # Cards that are links as a whole, however long.
+    (UNMARKED, 60, 1.0, 0, 0.0, 60, 1.0, 0), (UNMARKED, 60, 1.0, 60, 1.0, 60, 0.0, 0), (UNMARKED, 120, 0.9, 50, 0.0, 70, 0.0, 0),
+    (UNMARKED, 45, 0.8, 8, 0.0, 30, 0.0, 0), (UNMARKED, 90, 1.0, 3, 1.0, 4, 1.0, 0),
 ]
 
 #: Elements that begin and end a text block.
@@ -89,7 +92,7 @@ def text_blocks(html: str | None) -> list[tuple[str, int, int, int]]:
     Tags that are never closed end with the element around them.
     """
     blocks: list[tuple[str, int, int, int]] = []
-    open_tags: list[tuple[str, int]] = []  # with the place inside each
+    open_tags: list[tuple[str, int, bool]] = []  # with the place inside each, and whether that is part of a link
     pieces: list[str] = []
     linked, marked, at, html = 0, False, 0, html or ""
 
@@ -117,7 +120,7 @@ def text_blocks(html: str | None) -> list[tuple[str, int, int, int]]:
         tag = TAG.search(html, at)
         if text := html[at : tag.start() if tag else len(html)]:
             pieces.append(unescape(text))
-            if any(name == "a" for name, _ in open_tags[-4:]):
+            if open_tags and open_tags[-1][2]:
                 linked += len(text.split())
         if not tag:
             break
@@ -141,7 +144,12 @@ def text_blocks(html: str | None) -> list[tuple[str, int, int, int]]:
                 inside = FURNITURE
             elif name in ("article", "main") and inside != FURNITURE:
                 inside, marked = ARTICLE, True
-            open_tags.append((name, inside))
+            if name == "a":  # links don't nest, and one without a target is none
+                close(("a",), BLOCK)
+                in_link = "href" in tag[3].lower()
+            else:
+                in_link = bool(open_tags) and open_tags[-1][2]
+            open_tags.append((name, inside, in_link))
     end_block()
     return [(t, w, k, OUTSIDE if marked and p == UNMARKED else p) for t, w, k, p in blocks]
 
