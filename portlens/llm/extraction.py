@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from portlens.llm.columns import others, unused
 
 #: Where a block stands: inside an element made for furniture; outside the
-#: article of a page that marks one; on a page that marks none; in the article.
+#: article of a page that marks one; on a page that marks none, or less text
+#: than it leaves unmarked; in the article.
 FURNITURE, OUTSIDE, UNMARKED, ARTICLE = range(4)
 
 FEATURES = ["place", "words", "links", "words_before", "links_before", "words_after", "links_after"]
@@ -151,6 +152,9 @@ def text_blocks(html: str | None) -> list[tuple[str, int, int, int]]:
                 in_link = bool(open_tags) and open_tags[-1][2]
             open_tags.append((name, inside, in_link))
     end_block()
+    inside, outside = (sum(w - k for _, w, k, p in blocks if p == kind) for kind in (ARTICLE, UNMARKED))
+    if outside > inside:  # the marks are on teasers, so the page counts as one without
+        return [(t, w, k, UNMARKED if p == ARTICLE else p) for t, w, k, p in blocks]
     return [(t, w, k, OUTSIDE if marked and p == UNMARKED else p) for t, w, k, p in blocks]
 
 

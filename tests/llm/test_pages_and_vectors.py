@@ -13,6 +13,7 @@ def test_main_text_without_page_furniture(spark):
         "<head><title>No</title></head><nav><a href=x>Home</a></nav><article><h1>T&amp;c</h1><p><b>One<br><p>two  <i>t</i>hree</p><aside>ad</aside></article><footer>f</footer>": "T&c One two three",
         f"<div class='menu'><a href=x>a</a></div><div><p>{long}</p><p>{long}</p></div><div id=comments><p>{long}</p></div>": f"{long}{long}".strip(),
         f"<a href=x><div><div><div><div><p>{long}</p><p>{long}</p></div></div></div></div></a><div><p>{long}</p></div>": long.strip(),
+        f"<article><a href=x>Teaser</a></article><article><a href=y>Another</a> new</article><div><p>{long}</p><p>{long}</p></div>": f"{long}{long}".strip(),
         "<script>var a='<p>no</p>'</script><style>p{}</style><article>yes</article": "yes",
         "": "",
         None: "",
