@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portlens.llm import contamination, extraction, hamming_index, language, mixing, order_minhash, quality, sharding, suffix_dedup, url_rules
+from portlens.llm import (
+    collocations, contamination, extraction, hamming_index, language, license_join, mixing, order_minhash, quality, sharding,
+    suffix_dedup, url_rules, vector_codes,
+)
+from portlens.session import materialize
 
 #: Host, path prefix and verdict of the rules on page URLs.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -14,6 +18,20 @@ URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.
 #: sources of a language weigh the same.
 LEVEL_WEIGHTS: list[dict[str, float]] = [{"long": 0.6, "short": 0.4}, {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}, {}]
 
+#: Phrases that name a licence outright, by label.
+LICENSE_PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
+
+#: Sentences of licence notices, by label; most of their words are enough.
+LICENSE_NOTICES = [
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("apache-2", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("gpl-3", "licensed under the GNU General Public License, version 3"),
+    ("gpl-3", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0"),
+]
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -109,3 +127,37 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each page."""
     return extraction.extract_text(table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences each document names or quotes the notice of."""
+    named = [(f"phrase {label}", label, text) for label, text in LICENSE_PHRASES.items()]
+    quoted = [(f"notice {i}", label, text) for i, (label, text) in enumerate(LICENSE_NOTICES)]
+    templates = spark.createDataFrame(named + quoted, "template string, label string, text string")
+    found = license_join.find_notices(table(spark, tables_dir, "documents").select("doc_id", "text"), templates)
+    named_at = F.filter("notices", lambda n: n["verbatim"] & n["template"].startswith("phrase"))
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+    starts = F.transform("places", lambda n: n["start"])
+    return found.withColumn("places", named_at).select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels("places").alias("base_labels"), labels("notices").alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def vector_codes_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector as 16 code numbers, with its error and that of all vectors of its label."""
+    vectors = table(spark, tables_dir, "embeddings")
+    books = vector_codes.fit_codebooks(vectors)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = materialize(vector_codes.compress(vectors.select("vec_id", "label", "embedding"), books).drop("embedding"))
+    sums = coded.groupBy(F.col("label").alias("summed")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("summed"))).select("vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of up to four words that keep together most, by language."""
+    found = collocations.find_collocations(table(spark, tables_dir, "documents").select("lang", "text"), F.col("lang"))
+    return found.withColumnRenamed("group", "lang")
