@@ -2,8 +2,8 @@
 
 Texts are cut into pieces at punctuation.  A relation lists every place where a
 phrase of one length occurs, as piece, position and words.  Relations are
-written sorted; phrases grow by one word when a relation meets the places of
-word pairs at the adjacent position of the same piece.  After each length the
+written sorted.  They begin with pairs of neighbours; a phrase grows by one
+word where a pair begins at its last word, in a join by piece and position.  After each length the
 places are counted by phrase, and only those of frequent phrases go on.
 
 Equal pieces are kept once with their number, so that copies of a text or a
@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portlens.llm.license_join import LOWER, UPPER
+from portlens.llm.columns import ascii_lower
 from portlens.session import materialize
 
 #: Signs that end a piece, and blanks between its words, as patterns for Spark.
@@ -32,12 +32,23 @@ def small_side(table: DataFrame, most_rows: int = 500_000) -> DataFrame:
 
 def text_pieces(docs: DataFrame, group: Column, text: Column) -> DataFrame:
     """Each different piece once: ``piece`` (a number), ``group``, ``words`` and ``copies``."""
-    pieces = docs.select(group.alias("group"), F.explode(F.split(F.translate(text, UPPER, LOWER), PIECE_END)).alias("piece"))
-    pieces = pieces.select("group", F.trim("piece").alias("piece")).filter("piece <> ''").groupBy("group", "piece").agg(F.count("*").alias("copies"))
+    pieces = docs.select(group.alias("group"), F.explode(F.split(text, PIECE_END)).alias("piece"))
+    pieces = pieces.select("group", ascii_lower(F.trim("piece")).alias("piece")).filter("piece <> ''").groupBy("group", "piece").agg(F.count("*").alias("copies"))
     words = F.array_remove(F.split("piece", BLANKS), "")
     return pieces.select(F.monotonically_increasing_id().alias("piece"), "group", words.alias("words"), "copies")
 
 
+def neighbours(pieces: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The places of pairs of frequent words, as numbers that stand for a word and
+    its group.  A piece holds its words in order, so no join has to find the next one."""
+    both = F.arrays_zip(F.col("words").alias("first"), F.slice("words", F.lit(2), F.size("words")).alias("second"))
+    pairs = pieces.filter(F.size("words") > 1).select("piece", "copies", "group", F.posexplode(both).alias("at", "pair"))
+    pairs = pairs.select("*", "pair.*").filter("second is not null")
+    for word, number in (("first", "w1"), ("second", "w2")):
+        pairs = pairs.join(frequent.select("group", F.col("word").alias(word), F.col("number").alias(number)), ["group", word])
+    return pairs.select("piece", "at", "w1", "w2", "copies")
+
+
 def count_phrases(places: DataFrame, words: list[str], least: int) -> DataFrame:
     """``f``, the number of places, of each phrase with ``least`` or more."""
     return materialize(places.groupBy(*words).agg(F.sum("copies").alias("f")).filter(F.col("f") >= least))
@@ -49,22 +60,17 @@ def frequent_phrases(docs: DataFrame, group: Column, text: Column, longest: int,
     pieces = materialize(text_pieces(docs, group, text))
     counts = materialize(pieces.select("group", F.explode("words").alias("word"), "copies").groupBy("group", "word").agg(F.sum("copies").alias("f")))
     frequent = materialize(counts.filter(F.col("f") >= least).select(F.monotonically_increasing_id().alias("number"), "group", "word", "f"))
-    # A word's number stands for its group too.
-    places = pieces.filter(F.size("words") > 1).select("piece", "copies", "group", F.posexplode("words").alias("at", "word"))
-    singles = places.join(small_side(frequent), ["group", "word"]).select("piece", "at", F.col("number").alias("w1"), "copies")
-    singles = materialize(singles.sortWithinPartitions("piece", "at"))
-    found = [frequent.select(F.col("number").alias("w1"), "f")]
-    grown, steps = singles, singles.select("piece", "at", F.col("w1").alias("next"))
-    for size in range(2, longest + 1):
-        words = [f"w{i}" for i in range(1, size + 1)]
-        # The last word of a phrase of size - 1 words stands at ``at + size - 2``.
-        ahead = steps.select("piece", (F.col("at") - (size - 1)).alias("at"), F.col("next").alias(words[-1]))
-        places = materialize(grown.join(ahead, ["piece", "at"]).select("piece", "at", *words, "copies"))
+    found, words, places = [frequent.select(F.col("number").alias("w1"), "f")], ["w1", "w2"], neighbours(pieces, small_side(frequent))
+    while True:
+        places = materialize(places)
         found.append(count_phrases(places, words, least))
-        if size < longest:
-            grown = materialize(places.join(small_side(found[-1]), words, "left_semi").sortWithinPartitions("piece", "at"))
-            if size == 2:
-                steps = grown.select("piece", (F.col("at") + 1).alias("at"), F.col("w2").alias("next"))
+        if len(words) == longest:
+            break
+        places = materialize(places.join(small_side(found[-1]), words, "left_semi").sortWithinPartitions("piece", "at"))
+        pairs = places if len(words) == 2 else pairs
+        # The pair that ends the longer phrase begins at the last word of the shorter one.
+        ahead = pairs.select("piece", (F.col("at") - len(words) + 1).alias("at"), F.col("w2").alias(f"w{len(words) + 1}"))
+        places, words = places.join(ahead, ["piece", "at"]), [*words, f"w{len(words) + 1}"]
     return spelled(found, frequent), counts.groupBy("group").agg(F.sum("f").alias("n"))
 
 

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portlens.llm.columns import others, unused
+from portlens.llm.columns import ascii_lower, others, unused
 from portlens.llm.contamination import split_words
 
 OUTPUT = ["n_words", "notices"]
@@ -28,7 +28,6 @@ FOUND = "struct<n_words long, notices array<struct<template string, label string
 
 #: Signs of UTF-8 texts that stand between words, as a pattern for Spark.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 class Template:
@@ -117,7 +116,7 @@ def matcher(templates: list[tuple[str, str, str]], frequency: dict[str, int], co
 
 def word_frequencies(texts: DataFrame, templates: DataFrame, text_col: str = "text") -> dict[str, int]:
     """How often all ``texts`` hold each word of ``templates``."""
-    words = lambda rows, text: rows.select(F.explode(F.split(F.translate(text, UPPER, LOWER), BETWEEN_WORDS)).alias("word"))
+    words = lambda rows, text: rows.select(F.explode(F.split(text, BETWEEN_WORDS)).alias("word")).select(ascii_lower(F.col("word")).alias("word"))
     wanted = words(templates, "text").filter("word <> ''").distinct()
     return dict(words(texts, text_col).join(wanted, "word", "left_semi").groupBy("word").count().collect())
 
