@@ -115,10 +115,10 @@ def matcher(templates: list[tuple[str, str, str]], frequency: dict[str, int], co
 
 
 def word_frequencies(texts: DataFrame, templates: DataFrame, text_col: str = "text") -> dict[str, int]:
-    """How often all ``texts`` hold each word of ``templates``."""
+    """How often all ``texts`` hold each word of ``templates``, which are few enough to send to all executors."""
     words = lambda rows, text: rows.select(F.explode(F.split(text, BETWEEN_WORDS)).alias("word")).select(ascii_lower(F.col("word")).alias("word"))
     wanted = words(templates, "text").filter("word <> ''").distinct()
-    return dict(words(texts, text_col).join(wanted, "word", "left_semi").groupBy("word").count().collect())
+    return dict(words(texts, text_col).join(F.broadcast(wanted), "word", "left_semi").groupBy("word").count().collect())
 
 
 def find_notices(
