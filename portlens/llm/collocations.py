@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portlens.llm.columns import ascii_lower
+from portlens.operators.items import global_rank
 from portlens.session import materialize
 
 #: Signs that end a piece, and blanks between its words, as patterns for Spark.
@@ -59,7 +60,8 @@ def frequent_phrases(docs: DataFrame, group: Column, text: Column, longest: int,
     group (``group``, ``words``, ``f``), and the number of words of each group (``group``, ``n``)."""
     pieces = materialize(text_pieces(docs, group, text))
     counts = materialize(pieces.select("group", F.explode("words").alias("word"), "copies").groupBy("group", "word").agg(F.sum("copies").alias("f")))
-    frequent = materialize(counts.filter(F.col("f") >= least).select(F.monotonically_increasing_id().alias("number"), "group", "word", "f"))
+    # Frequent words have small numbers, which take little room in the relations.
+    frequent = materialize(global_rank(counts.filter(F.col("f") >= least), [F.desc("f"), F.col("group"), F.col("word")], "number"))
     found, words, places = [frequent.select(F.col("number").alias("w1"), "f")], ["w1", "w2"], neighbours(pieces, small_side(frequent))
     while True:
         places = materialize(places)
