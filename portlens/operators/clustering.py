@@ -199,9 +199,11 @@ def assign(df: DataFrame, centres: Centres, out_col: str = "cluster", ports_col:
 
 
 def assign_prepared(prepared: DataFrame, centres: Centres, out_col: str = "cluster",
-                    keep_prepared: bool = False) -> DataFrame:
-    """Nearest centre of rows that already carry ``_hp`` and ``_num``."""
+                    keep_prepared: bool = False, distance_col: str | None = None) -> DataFrame:
+    """Nearest centre of rows that already carry ``_hp`` and ``_num``, and the squared distance to it if named."""
     out = with_positions(prepared, centres.features).withColumn(out_col, nearest_centre(centres).cast("int"))
+    if distance_col:
+        out = out.withColumn(distance_col, F.greatest(F.array_min(distances(centres)), F.lit(0.0)))
     out = out.drop("_held")
     return out if keep_prepared else out.drop("_hp", "_num")
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from portlens.functions.columns import session_day
 from portlens.session import materialize, run_dir, scratch_tables
 from portlens.sources.exports import classify_lines, file_quality, latest_profiles, quarantined
 from portlens.sources.sinks import write_table
-from portlens.sources.tables import read_table
+from portlens.sources.tables import read_profiles, read_table, table_path
 
 
 def ingest_profile_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,6 +30,27 @@ def ingest_profile_exports(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(os.path.join(path, "profiles"))
 
 
+def load_profile_csv(spark: SparkSession, csv_path: str, tables_dir: str) -> DataFrame:
+    """Load the profiler's headed CSV files into the ``scanner_profiles`` table of ``tables_dir``.
+
+    The table is typed, has one row per id and is partitioned by ``day``, the
+    UTC date of ``first_seen``.  Profiles that it already has are left out, so
+    loading the same files again adds no rows, and new files add theirs.  All
+    jobs accept ``tables_dir`` afterwards.
+    """
+    path = table_path(tables_dir, "scanner_profiles")
+    rows = read_profiles(spark, csv_path, "csv").dropDuplicates(["id"])
+    try:
+        rows = rows.join(spark.read.parquet(path).select("id"), "id", "left_anti")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    # Days of any size make files of similar size.
+    rows = rows.withColumn("day", session_day("first_seen")).hint("rebalance", "day")
+    rows.write.mode("append").partitionBy("day").parquet(path)
+    return spark.read.parquet(path)
+
+
 def export_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: lines, header repeats, blank, valid and invalid lines."""
     lines = read_table(spark, tables_dir, "profile_exports")

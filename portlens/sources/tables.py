@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from functools import reduce
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,16 +58,23 @@ def read_profiles(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     folder may order them differently.  Times are read as UTC, the port list is always read
     as text (type inference would turn ``"80"`` into an integer or
     ``"2323-11-22"`` into a date) and the label is parsed to a boolean from
-    True/False or 1/0.  Columns missing from the file come back null.
+    True/False or 1/0.  Columns missing from the file and empty texts come back
+    null.  Text may hold commas, quotes (doubled, in a quoted field), backslashes
+    and blanks at either end.  Only the first line of each file is read to learn
+    its columns; files with equal headers are then read together.
     """
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt != "csv":
         raise ValueError(f"unsupported profile format: {fmt}")
-    lines = spark.read.text(path, wholetext=False).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
-    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
-    by_header = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
-    parts = [_typed_profiles(spark.read.option("header", True).csv(row["files"])) for row in by_header]
+    by_header: dict[str, list[str]] = {}
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    with ThreadPool(16) as pool:
+        for file, first in zip(files, pool.map(lambda f: spark.read.text(f).first(), files), strict=True):
+            if first is not None:
+                by_header.setdefault(first.value, []).append(file)
+    reader = spark.read.option("header", True).option("escape", '"')
+    parts = [_typed_profiles(reader.csv(same)) for same in by_header.values()]
     return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], PROFILE_SCHEMA))
 
 
@@ -84,7 +93,7 @@ def _typed_profiles(raw: DataFrame) -> DataFrame:
                 .alias("mirai")
             )
         elif isinstance(field.dataType, T.StringType):
-            cols.append(F.col(field.name))
+            cols.append(F.nullif(F.col(field.name), F.lit("")).alias(field.name))
         elif isinstance(field.dataType, T.TimestampType):
             cols.append(F.concat(F.trim(F.col(field.name)), F.lit("+00:00")).try_cast("timestamp").alias(field.name))
         else:
