@@ -24,6 +24,8 @@ from portlens.llm.columns import others, unused
 #: article of a page that marks one; on a page that marks none, or less text
 #: than it leaves unmarked; in the article.
 FURNITURE, OUTSIDE, UNMARKED, ARTICLE = range(4)
+#: Inside an element that only its name calls furniture: so far the same, but an article in it counts.
+NAMED_ONLY = -1
 
 FEATURES = ["place", "words", "links", "words_before", "links_before", "words_after", "links_after"]
 
@@ -67,6 +69,10 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 #: Elements whose content is no text of the page.
 SILENT = set("head script style noscript template svg math iframe object canvas textarea select button title".split())
 FURNITURE_TAGS = set("nav aside footer form menu dialog".split())
+#: Names that tell how an element is laid out or what state it is in, not what it is.
+STATE_NAMES = re.compile(r"(?:has|no|not|with|without|is|hide|show)[-_].*|.*[-_](?:open|opened|closed|on|off|enabled|disabled|left|right|layout|active|inactive|visible|hidden)")
+#: Names of places for readers, whose articles are comments.
+READER_NAMES = re.compile(r"(?<![a-z])(?:comments?|disqus|replies|respond)(?![a-z])")
 #: Words of class, id and role that name furniture.
 FURNITURE_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisements?|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|dialog|disqus|footer|gdpr|login|"
@@ -79,12 +85,16 @@ NAMED = re.compile(r"""(?:^|[\s"'])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s
 BLOCKS = "array<struct<text string, words int, linked int, place int>>"
 
 
-def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def furniture(name: str, attributes: str, in_article: bool) -> int | None:
+    """The place inside an element made for furniture, None for any other element."""
     if name in FURNITURE_TAGS or name == "header" and not in_article:
-        return True
+        return FURNITURE
     if name in ("html", "body", "main") or not any(key in attributes for key in ("class", "id", "role", "CLASS", "ID", "ROLE")):
-        return False
-    return any(FURNITURE_NAMES.search(value.lower()) for value in NAMED.findall(attributes))
+        return None
+    names = [n for value in NAMED.findall(attributes) for n in value.lower().strip("\"'").split() if not STATE_NAMES.fullmatch(n)]
+    if any(map(READER_NAMES.search, names)):
+        return FURNITURE
+    return NAMED_ONLY if any(map(FURNITURE_NAMES.search, names)) else None
 
 
 def text_blocks(html: str | None) -> list[tuple[str, int, int, int]]:
@@ -104,7 +114,7 @@ def text_blocks(html: str | None) -> list[tuple[str, int, int, int]]:
         nonlocal linked
         words = "".join(pieces).split()
         if words:
-            blocks.append((" ".join(words), len(words), min(linked, len(words)), place()))
+            blocks.append((" ".join(words), len(words), min(linked, len(words)), max(place(), FURNITURE)))
         pieces.clear()
         linked = 0
 
@@ -141,8 +151,9 @@ def text_blocks(html: str | None) -> list[tuple[str, int, int, int]]:
             if name in ("article", "main"):  # never part of these
                 close(("nav", "header", "footer"), {"article", "main", "aside", "section", "div"})
             inside = place()
-            if is_furniture(name, tag[3], inside == ARTICLE):
-                inside = FURNITURE
+            made_for = furniture(name, tag[3], inside == ARTICLE)
+            if made_for is not None:
+                inside = FURNITURE if inside == FURNITURE else made_for
             elif name in ("article", "main") and inside != FURNITURE:
                 inside, marked = ARTICLE, True
             if name == "a":  # links don't nest, and one without a target is none
