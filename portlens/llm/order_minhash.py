@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portlens.llm.columns import unused
-from portlens.llm.components import connected_components, follow
+from portlens.operators.components import connected_components, follow
 from portlens.llm.contamination import split_words
 from portlens.session import materialize
 
@@ -40,12 +40,11 @@ SKETCH = "struct<copy binary, words binary, sketch array<long>, runs int, marks
 
 
 def labelled_runs(words: np.ndarray) -> np.ndarray:
-    """A hash of each run of five words (of a shorter text: all words) with its label."""
+    """A hash of each run of five words with its label."""
     words = words.astype(np.uint64) + np.uint64(1)
-    size = min(RUN, len(words))
-    runs = np.zeros(len(words) - size + 1, np.uint64)
-    for i in range(size):
-        runs = (runs ^ (runs >> np.uint64(31))) * MIX + words[i : len(words) - size + i + 1]
+    runs = np.zeros(len(words) - RUN + 1, np.uint64)
+    for i in range(RUN):
+        runs = (runs ^ (runs >> np.uint64(31))) * MIX + words[i : len(words) - RUN + i + 1]
     order = np.argsort(runs, kind="stable")
     ordered = runs[order]
     new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
@@ -125,9 +124,12 @@ def sketch_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             if not words:
                 rows.append((None,) * 6)
                 continue
+            copy = hashlib.blake2b(b" ".join(words), digest_size=16).digest()
+            if len(words) < RUN:
+                rows.append((copy, *(None,) * 5))
+                continue
             # Two bytes a word are enough: five words in a row are compared.
             numbers = np.fromiter(map(crc32, words), np.uint32, len(words)).astype("<u2")
-            copy = hashlib.blake2b(b" ".join(words), digest_size=16).digest()
             runs = labelled_runs(numbers)
             rows.append((copy, numbers.tobytes(), order_sketch(runs, multipliers), len(runs), run_marks(runs), rest_hashes(runs)))
         yield pd.DataFrame(rows, columns=["copy", "words", "sketch", "runs", "marks", "rests"], dtype=object)
@@ -149,7 +151,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     Two texts are linked if at least ``similarity`` of their runs of five words
     align; a class holds all that links connect.  Case, punctuation and white
     space don't count.  Null texts and texts without words are alone in their
-    class.  A row comes back for each row of ``docs``.
+    class; texts of fewer than five words are linked only if they are equal.  A row comes back for each row of ``docs``.
 
     Equal texts take part once.  Of the texts that agree in an entry, all are
     first compared with the one of the smallest id, which joins most of a large
@@ -165,7 +167,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     sketch = F.pandas_udf(sketch_texts, SKETCH)
     rows = materialize(docs.select(F.col(id_col).alias("id"), sketch(text_col).alias("s")).select("id", "s.*"))
     copies = materialize(rows.filter("copy is not null").groupBy("copy").agg(F.min("id").alias("text")))
-    texts = rows.join(copies, (rows["copy"] == copies["copy"]) & (rows["id"] == copies["text"])).select("id", "words", "sketch", "runs", "marks", "rests")
+    texts = rows.filter("sketch is not null").join(copies, (rows["copy"] == copies["copy"]) & (rows["id"] == copies["text"])).select("id", "words", "sketch", "runs", "marks", "rests")
 
     single = F.transform("sketch", lambda entry, i: F.xxhash64(entry, i))
     sketched = F.slice("entries", 1, ENTRIES)
