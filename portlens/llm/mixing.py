@@ -49,14 +49,18 @@ def leaf_budgets(
 ) -> DataFrame:
     """Tokens each leaf may give: ``leaves`` (levels, ``tokens``) with ``share``.
 
-    A value that ``weights`` does not name has weight 1, null included.
+    A value that ``weights`` does not name, null included, weighs as much as the
+    lightest one named above 0, or 1 if its level names none.  A value of
+    weight 0 is left out with all below it, and its tokens are nobody's room.
     """
     tree = leaves.withColumn("room", F.col("tokens") * F.lit(float(max_epochs))).filter("room > 0")
+    for level, named in zip(levels, weights, strict=True):
+        tree = tree.filter(~F.coalesce(F.col(level).isin([value for value, weight in named.items() if weight <= 0]), F.lit(False)))
     given = None
     for depth in range(1, len(levels) + 1):
         path, named = levels[:depth], weights[depth - 1]
-        weight = reduce(lambda rest, kv: F.when(F.col(path[-1]) == kv[0], F.lit(float(kv[1]))).otherwise(rest), named.items(), F.lit(1.0))
-        groups = tree.groupBy(*path).agg(F.sum("room").alias("room")).withColumn("weight", weight).filter("weight > 0")
+        weight = reduce(lambda rest, kv: F.when(F.col(path[-1]) == kv[0], F.lit(float(kv[1]))).otherwise(rest), named.items(), F.lit(float(min((w for w in named.values() if w > 0), default=1.0))))
+        groups = tree.groupBy(*path).agg(F.sum("room").alias("room")).withColumn("weight", weight)
         if given is None:
             groups = groups.withColumn("budget", F.lit(float(budget)))
         else:
