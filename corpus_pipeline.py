@@ -34,9 +34,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Brings lengths, languages and sources to their weights; a document used twice comes back twice."""
-    chosen = mixing.mix_to_weights(docs, queries.mixing_levels(), queries.LEVEL_WEIGHTS)
-    again = chosen.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("epochs"))))
-    return again.select(docs.columns)
+    packed = docs.select(F.struct("*").alias("doc"), "doc_id", "text", "lang", "source")
+    chosen = mixing.mix_to_weights(packed, queries.mixing_levels(), queries.LEVEL_WEIGHTS)
+    return chosen.select("doc", F.explode(F.sequence(F.lit(1), F.col("epochs")))).select("doc.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
