@@ -48,22 +48,45 @@ def codes(vectors: np.ndarray, rotations: np.ndarray) -> np.ndarray:
     return np.packbits(vectors @ rotations > 0, axis=1)
 
 
-def within_radius(queries: np.ndarray, index: list[tuple[np.ndarray, np.ndarray]], stored: np.ndarray, radius: int) -> np.ndarray:
-    """For each query code, which of the stored codes differ in at most ``radius`` bits.
+def differing_bits(code: np.ndarray, stored: np.ndarray) -> np.ndarray:
+    """In how many bits each row of ``stored`` differs from ``code``, both as 64-bit words."""
+    return np.bitwise_count(stored ^ code).sum(axis=1, dtype=np.int64)
 
-    ``index`` has, for each byte of the codes, the stored rows in the order of
-    that byte, and where each value begins.
+
+def words_of(codes_: np.ndarray) -> np.ndarray:
+    """Codes as rows of 64-bit words, filled up with zeros."""
+    return np.ascontiguousarray(np.pad(codes_, ((0, 0), (0, -codes_.shape[1] % 8)))).view(np.uint64)
+
+
+def substring_index(stored: np.ndarray, tolerance: int) -> np.ndarray:
+    """For each byte of the codes and each value that a query may have there, a
+    bitmap of the stored codes whose byte differs from it in at most ``tolerance`` bits."""
+    parts = []
+    for part in stored.T:
+        held = np.packbits(part == np.arange(256)[:, None], axis=1)
+        parts.append([np.bitwise_or.reduce(held[near], axis=0) for near in DIFFERENCE <= tolerance])
+    return np.array(parts)
+
+
+def within_radius(query: np.ndarray, index: np.ndarray, stored: np.ndarray, radius: int) -> np.ndarray:
+    """Which of the ``stored`` codes (as 64-bit words) differ from the ``query`` code in at most ``radius`` bits."""
+    reached = np.bitwise_or.reduce(index[np.arange(len(query)), query], axis=0)
+    found = np.flatnonzero(np.unpackbits(reached, count=len(stored)))
+    return found[differing_bits(words_of(query[None, :]), stored[found]) <= radius]
+
+
+def best_scores(near: np.ndarray, scores: np.ndarray, rows: np.ndarray, vector: np.ndarray, ids: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest of ``near`` by inner product, ties by id, and their exact scores.
+
+    ``scores`` come from a matrix product, whose rounding depends on the rows
+    around; so whatever is about as good as the last one wanted is scored anew.
     """
-    reached = np.zeros((len(queries), len(stored)), bool)
-    tolerance = radius // len(index)
-    for part, (rows, begins) in enumerate(index):
-        for q, values in enumerate(DIFFERENCE[queries[:, part]] <= tolerance):
-            spans = [rows[begins[v] : begins[v + 1]] for v in np.flatnonzero(values)]
-            reached[q, np.concatenate(spans)] = True
-    for q in range(len(queries)):
-        found = np.flatnonzero(reached[q])
-        reached[q, found] = DIFFERENCE[queries[q], stored[found]].sum(axis=1) <= radius
-    return reached
+    if len(near) > neighbours:
+        last = np.partition(scores[near], -neighbours)[-neighbours]
+        near = near[scores[near] >= last - 1e-9 * (1 + abs(last))]
+    exact = (rows[near] * vector).sum(axis=1)
+    best = np.lexsort((ids[near], -exact))[:neighbours]
+    return ids[near][best], exact[best]
 
 
 def search(
@@ -111,19 +134,17 @@ def search(
         if len(asked_rows) and len(stored_rows):
             ids, rows = stored_rows["id"].to_numpy(), np.stack(stored_rows["vector"])
             held = codes(rows, rotations)
-            index = [(np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=256))])) for part in held.T]
+            index, held = substring_index(held, radius // held.shape[1]), words_of(held)
             for at in range(0, len(asked_rows), 256):
                 some = asked_rows.iloc[at : at + 256]
                 wanted = np.stack(some["vector"])
-                reached = within_radius(codes(wanted, rotations), index, held, radius)
-                for query, vector, near in zip(some["id"], wanted, reached, strict=True):
-                    near &= ids != query
-                    if near.sum() < neighbours:
-                        near = ids != query
-                    near = np.flatnonzero(near)
-                    scores = rows[near] @ vector
-                    best = np.lexsort((ids[near], -scores))[:neighbours]
-                    found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": scores[best]}))
+                for query, vector, code, scores in zip(some["id"], wanted, codes(wanted, rotations), wanted @ rows.T, strict=True):
+                    near = within_radius(code, index, held, radius)
+                    near = near[ids[near] != query]
+                    if len(near) < neighbours:
+                        near = np.flatnonzero(ids != query)
+                    found_ids, exact = best_scores(near, scores, rows, vector, ids, neighbours)
+                    found.append(pd.DataFrame({"query_id": query, "vec_id": found_ids, "score": exact}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     blocks = -(-sizes["count"] // rows_per_block)
