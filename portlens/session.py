@@ -8,6 +8,7 @@ import tempfile
 import threading
 import uuid
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,7 +69,26 @@ def materialize(df: DataFrame) -> DataFrame:
     scopes = getattr(_scopes, "stack", None)
     if scopes:
         scopes[-1].append(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    _paths[table] = path
+    return table
+
+
+#: Where each table that ``materialize`` returned was written.
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``materialize`` returned, once nothing will read it any more.
+
+    Everything made from it must have been written or collected before.
+    """
+    _delete(table.sparkSession, _paths.pop(table))
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 _scopes = threading.local()
@@ -92,8 +112,5 @@ def scratch_tables(spark: SparkSession):
         yield made
     finally:
         _scopes.stack.pop()
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for p in made:
-            path = jvm.org.apache.hadoop.fs.Path(p)
-            path.getFileSystem(conf).delete(path, True)
+        for path in made:
+            _delete(spark, path)
