@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from portlens.llm.columns import ascii_lower
 from portlens.operators.items import global_rank
-from portlens.session import materialize
+from portlens.session import discard, materialize
 
 #: Signs that end a piece, and blanks between its words, as patterns for Spark.
 PIECE_END = r"[.,;:!?\x0A-\x0D]"
@@ -62,17 +62,22 @@ def frequent_phrases(docs: DataFrame, group: Column, text: Column, longest: int,
     counts = materialize(pieces.select("group", F.explode("words").alias("word"), "copies").groupBy("group", "word").agg(F.sum("copies").alias("f")))
     # Frequent words have small numbers, which take little room in the relations.
     frequent = materialize(global_rank(counts.filter(F.col("f") >= least), [F.desc("f"), F.col("group"), F.col("word")], "number"))
-    found, words, places = [frequent.select(F.col("number").alias("w1"), "f")], ["w1", "w2"], neighbours(pieces, small_side(frequent))
+    found, words = [frequent.select(F.col("number").alias("w1"), "f")], ["w1", "w2"]
+    places = materialize(neighbours(pieces, small_side(frequent)))
+    discard(pieces)
     while True:
-        places = materialize(places)
         found.append(count_phrases(places, words, least))
         if len(words) == longest:
             break
-        places = materialize(places.join(small_side(found[-1]), words, "left_semi").sortWithinPartitions("piece", "at"))
-        pairs = places if len(words) == 2 else pairs
+        kept = materialize(places.join(small_side(found[-1]), words, "left_semi").sortWithinPartitions("piece", "at"))
+        discard(places)
+        pairs = kept if len(words) == 2 else pairs
         # The pair that ends the longer phrase begins at the last word of the shorter one.
         ahead = pairs.select("piece", (F.col("at") - len(words) + 1).alias("at"), F.col("w2").alias(f"w{len(words) + 1}"))
-        places, words = places.join(ahead, ["piece", "at"]), [*words, f"w{len(words) + 1}"]
+        places, words = materialize(kept.join(ahead, ["piece", "at"])), [*words, f"w{len(words) + 1}"]
+        if kept is not pairs:
+            discard(kept)
+    discard(places)
     return spelled(found, frequent), counts.groupBy("group").agg(F.sum("f").alias("n"))
 
 
