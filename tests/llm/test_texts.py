@@ -92,18 +92,37 @@ def test_documents_without_an_id_are_told_apart_by_their_text(spark):
     assert set(map(tuple, kept)) == {(7, w), (None, "some other text"), (None, None), (8, None)} and len(kept) == 4
 
 
-def test_repeated_passages_are_cut_from_later_documents(docs, texts):
-    docs = docs.filter("doc_id <> 4")
-    found, seen = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs, bucket_values=50).collect()}, set()
-    for i, text in enumerate(texts):
-        if i == 4:
-            continue
-        data = (text or "").encode()
-        strings = [data[k : k + 50] for k in range(len(data) - 49)]
-        gone = {j for k, s in enumerate(strings) if s in seen for j in range(k, k + 50)}
-        seen |= set(strings)
-        assert bytes(found[i].kept) == bytes(b for k, b in enumerate(data) if k not in gone)
-        assert found[i].n_spans == sum(k - 1 not in gone for k in gone)
+def without_repeats(rows: list[tuple], length: int) -> list[tuple]:
+    """The same by comparing all strings: id, removed bytes, runs of them and what is kept."""
+    first: dict[bytes, float] = {}
+    datas = [((text or "").encode(), float("inf") if i is None else i) for i, text in rows]
+    for data, i in datas:
+        for k in range(len(data) - length + 1):
+            first[data[k : k + length]] = min(i, first.get(data[k : k + length], i))
+    out = []
+    for (id_, _), (data, i) in zip(rows, datas, strict=True):
+        gone = {j for k in range(len(data) - length + 1) if first[data[k : k + length]] < i for j in range(k, k + length)}
+        out.append((id_, len(gone), sum(k - 1 not in gone for k in gone), bytes(b for k, b in enumerate(data) if k not in gone)))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize(("length", "pack_bytes", "bucket_bytes"), [(50, 1_000_000, 4_000_000), (50, 700, 900), (7, 300, 2000), (23, 5000, 500)])
+def test_repeated_passages_are_cut_from_later_documents(spark, length, pack_bytes, bucket_bytes):
+    # Made-up texts: shared passages at changing places, copies, one letter repeated, and one text longer than a pack.
+    rng = random.Random(length + pack_bytes)
+    passages = [words(rng, n) for n in (9, 12, 30, 80)] + ["a" * 200, "xyz" * 60, "Ünïcödé " * 9]
+    texts = ["".join(rng.choice([rng.choice(passages)[rng.randint(0, 9) :], words(rng, rng.randint(0, 9))]) for _ in range(rng.randint(0, 6))) for _ in range(60)]
+    texts += [None, "", "short", texts[3], texts[3], " ".join(texts[:25])]
+    ids = rng.sample(range(-20, 500), len(texts))
+    rows = [*zip(ids, texts, strict=True), (None, texts[5]), (None, "only here, twice, without an id " * 3), (None, "only here, twice, without an id " * 3), (ids[7], texts[7])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = suffix_dedup.remove_repeats(docs, length, pack_bytes=pack_bytes, bucket_bytes=bucket_bytes).collect()
+    assert sorted(((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in found), key=repr) == without_repeats(rows, length)
+    assert sum(r.n_bytes for r in found) == sum(len((t or "").encode()) for _, t in rows)
+
+
+def test_repeated_passages_of_no_documents(spark):
+    assert suffix_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 def test_language_of_texts_not_seen(spark):
