@@ -58,7 +58,7 @@ def item_supports(weighted: DataFrame) -> DataFrame:
     )
 
 
-def _trim_to(weighted: DataFrame, keep_items: DataFrame, min_len: int) -> DataFrame:
+def trim_to(weighted: DataFrame, keep_items: DataFrame, min_len: int) -> DataFrame:
     """Remove items not in ``keep_items`` from every set; re-collapse.
 
     The items to keep travel as one array.  With a relative threshold there are at
@@ -124,7 +124,7 @@ def mine_itemsets(baskets: DataFrame, min_count: int | None = None, min_percent:
             supports.select(F.array("item").alias("items"), F.lit(1).alias("size"), "support")
         )
     if max_size >= 2 and n_frequent >= 2:
-        trimmed = materialize(_trim_to(weighted, supports, 2))
+        trimmed = materialize(trim_to(weighted, supports, 2))
         rows = trimmed.select("weight", F.array().cast("array<string>").alias("prefix"),
                               F.col("items").alias("rest"))
         rows = _extend(rows)  # size-1 prefixes; every item left is frequent

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portlens.operators.closed_sets import closed_itemsets
 from portlens.operators.encoding import preview
 from portlens.operators.items import containing, explode_items, item_frequency, ranked_items, top_items
 from portlens.operators.itemsets import association_rules, mine_itemsets, pair_counts
@@ -184,6 +185,12 @@ def mine_port_sets(spark: SparkSession, tables_dir: str, min_count: int = MINE_M
     )
 
 
+def closed_port_sets(spark: SparkSession, tables_dir: str, min_percent: float = 1.0) -> DataFrame:
+    """Whole scanning toolkits: port sets of any size that at least 1% of profiles
+    scan together and that can't grow without losing profiles."""
+    return closed_itemsets(baskets(spark, tables_dir), min_percent)
+
+
 def mirai_port_sets(spark: SparkSession, tables_dir: str, min_percent: float = 1.0) -> DataFrame:
     """Port sets of two or three frequent among Mirai-labelled profiles only.
 
