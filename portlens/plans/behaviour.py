@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portlens.operators.ordered import with_next, with_running_max
+from portlens.operators.sequences import frequent_sequences
 from portlens.operators.similar_sets import density_clusters as cluster_sets
 from portlens.plans.common import baskets, profiles
 from portlens.plans.ingest import _classified_sql
@@ -100,3 +101,10 @@ steps AS (SELECT from_cluster, to_cluster, count(*) AS steps FROM moves WHERE to
 SELECT from_cluster::INTEGER AS from_cluster, to_cluster::INTEGER AS to_cluster, steps,
        steps / sum(steps) OVER (PARTITION BY from_cluster) AS share
 FROM steps"""
+
+
+def port_sequences(spark: SparkSession, tables_dir: str, min_percent: float = 1.0) -> DataFrame:
+    """The order in which scanners take up ports: sequences of two or three ports, from
+    session to session, that at least 1% of addresses follow."""
+    sessions = baskets(spark, tables_dir, "src_ip", "first_seen")
+    return frequent_sequences(sessions, "src_ip", ["first_seen", "id"], "ports", min_percent).withColumnRenamed("items", "ports")
