@@ -29,7 +29,7 @@ CELLS = 4_000_000
 BLOCK = 1000
 
 
-def _chunks(weighted: DataFrame, items: list[str]) -> DataFrame:
+def basket_chunks(weighted: DataFrame, items: list[str]) -> DataFrame:
     """The baskets as rows of up to ``CELLS`` / items baskets: item numbers, sizes and weights."""
     number, most = {item: k for k, item in enumerate(items)}, max(1, CELLS // len(items))
 
@@ -50,7 +50,7 @@ def _matrix(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> np
     return out
 
 
-def _counts(chunks: DataFrame, sets: DataFrame, n_items: int) -> DataFrame:
+def count_with_items(chunks: DataFrame, sets: DataFrame, n_items: int) -> DataFrame:
     """For each set (``up``, ``core``) and item the weight of baskets that hold both; item -1: the set alone."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,13 +94,13 @@ def closed_itemsets(baskets: DataFrame, min_percent: float = 1.0, items_col: str
     items = [r.item for r in supports.orderBy("support", "item").select("item").collect()]
     if not items:
         return baskets.sparkSession.createDataFrame([], ITEMSET_SCHEMA)
-    chunks = _chunks(trim_to(weighted, supports, 0), items)
+    chunks = basket_chunks(trim_to(weighted, supports, 0), items)
 
     none = F.array().cast("array<int>")
     sets = baskets.sparkSession.range(1).select(F.col("id").alias("up"), F.lit(-1).alias("core"), none.alias("closed"), none.alias("items"), F.lit(0).alias("block"))
     levels = []
     while True:
-        counts = _counts(chunks, sets, len(items)).groupBy("up", "core").agg(
+        counts = count_with_items(chunks, sets, len(items)).groupBy("up", "core").agg(
             F.max(F.when(F.col("item") < 0, F.col("n"))).alias("support"),
             F.sort_array(F.collect_list(F.when(F.col("item") >= 0, F.struct("item", "n")))).alias("with"),
         )

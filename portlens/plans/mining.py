@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portlens.operators.closed_sets import closed_itemsets
+from portlens.operators.contrast_sets import contrast_itemsets
 from portlens.operators.encoding import preview
 from portlens.operators.items import containing, explode_items, item_frequency, ranked_items, top_items
 from portlens.operators.itemsets import association_rules, mine_itemsets, pair_counts
@@ -204,6 +205,16 @@ def mirai_port_sets(spark: SparkSession, tables_dir: str, min_percent: float = 1
     return res.ordered().select("items", "size", "support")
 
 
+def mirai_contrast_port_sets(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` port sets that Mirai-labelled profiles hold most often compared with the others.
+
+    ``significant`` tells which of them random labels would hardly give, with a
+    correction for the number of port sets of that size.
+    """
+    found = contrast_itemsets(baskets(spark, tables_dir, "mirai"), k)
+    return found.withColumnsRenamed({"labelled": "mirai_profiles", "others": "other_profiles"})
+
+
 def port_association_rules(spark: SparkSession, tables_dir: str, min_percent: float = 1.0,
                            min_confidence: float = 0.8) -> DataFrame:
     """Single-consequent rules between ports from frequent sets of up to three."""
