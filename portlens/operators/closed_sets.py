@@ -5,77 +5,19 @@ LCM: a closed set P grows by an item k after the one it was last grown by, and a
 items that come along in every basket join it.  The result is kept if none of these
 comes before k; otherwise another set leads to it.
 
-A level counts its sets over the baskets where they lie, a block of sets and a chunk
-of baskets at a time, by matrix products.  Only counts are shuffled.  So neither the
-length of a basket nor that of a set matters, while listing the subsets of a basket
-with a thousand frequent items would never end.
+Neither the length of a basket nor that of a set matters (see ``set_counts``), while
+listing the subsets of a basket with a thousand frequent items would never end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portlens.operators.itemsets import ITEMSET_SCHEMA, item_supports, percent_min_count, trim_to, weighted_sets
+from portlens.operators.set_counts import basket_chunks, block_of, count_with_items
 from portlens.session import discard, materialize
 
-#: Cells of the largest matrix a task builds.
-CELLS = 4_000_000
-#: Sets that travel as one block.
-BLOCK = 1000
-
-
-def basket_chunks(weighted: DataFrame, items: list[str]) -> DataFrame:
-    """The baskets as rows of up to ``CELLS`` / items baskets: item numbers, sizes and weights."""
-    number, most = {item: k for k, item in enumerate(items)}, max(1, CELLS // len(items))
-
-    def chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), most):
-                part = batch.iloc[at : at + most]
-                held = [np.array([number[item] for item in basket], np.int32) for basket in part["items"]]
-                sizes, weights = np.array([len(h) for h in held], np.int64), part["weight"].to_numpy(np.int64)
-                yield pd.DataFrame({"held": [np.concatenate(held).tobytes()], "sizes": [sizes.tobytes()], "weights": [weights.tobytes()]})
-
-    return materialize(weighted.mapInPandas(chunk, "held binary, sizes binary, weights binary"))
-
-
-def _matrix(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    out = np.zeros(shape)
-    out[rows, columns] = 1
-    return out
-
-
-def count_with_items(chunks: DataFrame, sets: DataFrame, n_items: int) -> DataFrame:
-    """For each set (``up``, ``core``) and item the weight of baskets that hold both; item -1: the set alone."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                sizes, weights = np.frombuffer(row.sizes, np.int64), np.frombuffer(row.weights, np.int64)
-                baskets = _matrix(np.repeat(np.arange(len(sizes)), sizes), np.frombuffer(row.held, np.int32), (len(sizes), n_items))
-                step = max(1, CELLS // max(len(sizes), n_items))
-                for at in range(0, len(row.sets), step):
-                    part = row.sets[at : at + step]
-                    lengths = np.array([len(s["items"]) for s in part])
-                    members = np.concatenate([np.asarray(s["items"], np.int64) for s in part])
-                    asked = _matrix(np.repeat(np.arange(len(part)), lengths), members, (len(part), n_items))
-                    # Sums of ones and of weights stay far below 2^53, so they are exact.
-                    inside = (asked @ baskets.T == lengths[:, None]) * weights.astype(float)
-                    found = np.column_stack([inside.sum(axis=1), inside @ baskets])
-                    s, item = np.nonzero(found)
-                    up, core = (np.array([x[name] for x in part], np.int64)[s] for name in ("up", "core"))
-                    yield pd.DataFrame({"up": up, "core": core, "item": item - 1, "n": found[s, item].astype(np.int64)})
-
-    blocks = sets.groupBy("block").agg(F.collect_list(F.struct("up", "core", "items")).alias("sets")).drop("block")
-    # Every set must meet every basket; Spark broadcasts the blocks only while they are small.
-    counted = chunks.crossJoin(blocks).mapInPandas(count, "up long, core int, item int, n long")
-    return counted.groupBy("up", "core", "item").agg(F.sum("n").alias("n"))
-
 
 def closed_itemsets(baskets: DataFrame, min_percent: float = 1.0, items_col: str = "ports") -> DataFrame:
     """Every closed item set held by at least ``min_percent``% of the rows (rounded up).
@@ -116,7 +58,7 @@ def closed_itemsets(baskets: DataFrame, min_percent: float = 1.0, items_col: str
         if not more:
             break
         sets = found.select("up", "closed", F.explode("next").alias("core")).select(
-            "up", "core", "closed", F.concat("closed", F.array("core")).alias("items"), F.pmod(F.xxhash64("up", "core"), F.lit(more // BLOCK + 1)).alias("block")
+            "up", "core", "closed", F.concat("closed", F.array("core")).alias("items"), block_of(more, "up", "core")
         )
     for table in (weighted, supports, chunks):
         discard(table)

@@ -18,8 +18,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portlens.operators.closed_sets import BLOCK, basket_chunks, count_with_items
 from portlens.operators.itemsets import trim_to
+from portlens.operators.set_counts import basket_chunks, block_of, count_with_items
 from portlens.session import discard, materialize
 
 CONTRAST_SCHEMA = "rank int, items array<string>, labelled bigint, others bigint, difference double, significant boolean"
@@ -94,8 +94,7 @@ class _Search:
             n = growing.count()
             if n < 2:
                 return found
-            block = F.pmod(F.xxhash64("up"), F.lit(n // BLOCK + 1)).alias("block")
-            sets = growing.select("up", F.element_at("items", -1).alias("core"), "items", block)
+            sets = growing.select("up", F.element_at("items", -1).alias("core"), "items", block_of(n, "up"))
             grown = self.counts(sets).where((F.col("item") > F.col("core")) & hopeful).join(sets.select("up", "items"), "up")
             grown = materialize(grown.select(F.concat("items", F.array("item")).alias("items"), "a", "b"))
             # Each set with one item less must be of this level, and have more holders.

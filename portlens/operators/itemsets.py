@@ -7,10 +7,10 @@ scheme of Agrawal and Srikant (1994), re-expressed as DataFrame aggregations:
    aggregation, so a set held by a third of all rows costs one row per task);
 2. item supports are summed and the infrequent items are removed from every
    set with ``array_intersect``, then sets are re-collapsed;
-3. size-s candidates are generated inside each row (``posexplode`` of the
-   items after the current prefix), so there is no self-join and no pair
-   emission across rows; their weights are summed per itemset;
-4. only rows whose prefix was frequent at size s extend to size s+1.
+3. the frequent sets of each size are counted with every later item over
+   chunks of sets (see ``set_counts``), so no basket lists its pairs or
+   triples, however many frequent items it holds;
+4. only sets that were frequent at size s extend to size s+1.
 
 Unlike FP-growth this keeps the stated size bound: thousands of rows sharing
 forty items would otherwise imply 2^40 frequent sets.
@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portlens.operators.set_counts import basket_chunks, block_of, count_with_items
 from portlens.session import materialize
 
 ITEMSET_SCHEMA = "items array<string>, size int, support bigint"
@@ -69,16 +70,6 @@ def trim_to(weighted: DataFrame, keep_items: DataFrame, min_len: int) -> DataFra
     return trimmed.where(F.size("items") >= min_len).groupBy("items").agg(F.sum("weight").alias("weight"))
 
 
-def _extend(rows: DataFrame) -> DataFrame:
-    """Grow every (weight, prefix, rest) row by each item of ``rest``."""
-    grown = rows.select("weight", "prefix", "rest", F.posexplode("rest").alias("p", "item"))
-    return grown.select(
-        "weight",
-        F.concat("prefix", F.array("item")).alias("prefix"),
-        F.slice("rest", F.col("p") + 2, F.greatest(F.size("rest"), F.lit(1))).alias("rest"),
-    )
-
-
 @dataclass
 class MiningResult:
     """Frequent itemsets plus what they were measured against.
@@ -124,24 +115,23 @@ def mine_itemsets(baskets: DataFrame, min_count: int | None = None, min_percent:
             supports.select(F.array("item").alias("items"), F.lit(1).alias("size"), "support")
         )
     if max_size >= 2 and n_frequent >= 2:
-        trimmed = materialize(trim_to(weighted, supports, 2))
-        rows = trimmed.select("weight", F.array().cast("array<string>").alias("prefix"),
-                              F.col("items").alias("rest"))
-        rows = _extend(rows)  # size-1 prefixes; every item left is frequent
+        names = [r["item"] for r in supports.select("item").orderBy("item").collect()]
+        chunks = basket_chunks(trim_to(weighted, supports, 2), names)
+        found = spark.range(len(names)).select(F.col("id").alias("up"), F.col("id").cast("int").alias("core"))
+        found, n_sets = found.select("*", F.array("core").alias("items")), len(names)
         for size in range(2, max_size + 1):
-            rows = _extend(rows)
-            counts = (rows.groupBy("prefix").agg(F.sum("weight").alias("support"))
-                      .where(F.col("support") >= min_count))
-            if size < max_size:
-                # The next level reads these sets twice (result and prune): write them once.
-                counts = materialize(counts)
-                n_sets = counts.count()
+            counts = count_with_items(chunks, found.select("*", block_of(n_sets, "up")), len(names))
+            counts = counts.where((F.col("item") > F.col("core")) & (F.col("n") >= min_count))
+            found = materialize(counts.join(found.select("up", F.col("items").alias("before")), "up").select(
+                F.monotonically_increasing_id().alias("up"), F.col("item").alias("core"),
+                F.concat("before", F.array("item")).alias("items"), F.col("n").alias("support"),
+            ))
             if size >= min_size:
-                levels.append(counts.select(F.col("prefix").alias("items"),
-                                            F.lit(size).alias("size"), "support"))
-            if size == max_size or n_sets == 0:
+                items = F.transform("items", lambda i: F.get(F.lit(names), i))
+                levels.append(found.select(items.alias("items"), F.lit(size).alias("size"), "support"))
+            n_sets = found.count()
+            if n_sets == 0:
                 break
-            rows = rows.where(F.size("rest") > 0).join(counts.select("prefix"), "prefix", "left_semi")
     if levels:
         out = levels[0]
         for lv in levels[1:]:

@@ -41,18 +41,19 @@ def breakdown(assigned: DataFrame, by, count_col: str = "members", cluster_col:
 
 
 def notable_items(assigned: DataFrame, items_col: str = "ports", min_share: float = 0.5, top: int = 3,
-                  cluster_col: str = "cluster", keys: tuple[str, ...] = ()) -> DataFrame:
+                  cluster_col: str = "cluster", keys: tuple[str, ...] = (), weight_col: str | None = None) -> DataFrame:
     """Per cluster, up to ``top`` items held by at least ``min_share`` of its members.
 
-    share = members holding the item / members.  Ranked by share descending,
+    With ``weight_col`` each row stands for that many members.  share = members holding the item / members.  Ranked by share descending,
     then item text; the window runs over the few items that pass the share
     test in each cluster.
     """
-    sizes = assigned.groupBy(*keys, cluster_col).agg(F.count(F.lit(1)).alias("_size"))
+    weight = (F.col(weight_col) if weight_col else F.lit(1)).alias("_members")
+    sizes = assigned.groupBy(*keys, cluster_col).agg(F.sum(weight).alias("_size"))
     per_item = (
-        assigned.select(*keys, cluster_col, F.explode(items_col).alias("port"))
+        assigned.select(*keys, cluster_col, weight, F.explode(items_col).alias("port"))
         .groupBy(*keys, cluster_col, "port")
-        .agg(F.count(F.lit(1)).alias("_holders"))
+        .agg(F.sum("_members").alias("_holders"))
     )
     shares = per_item.join(sizes, [*keys, cluster_col]).select(
         *keys, cluster_col, "port", (F.col("_holders") / F.col("_size")).alias("share")

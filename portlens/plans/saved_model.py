@@ -266,9 +266,12 @@ FROM members GROUP BY ALL"""
 
 
 def notable_cluster_ports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Up to three ports held by at least half of each cluster's members."""
-    assigned = _assigned_rows(spark, tables_dir)
-    return _union(notable_items(a, keys=("model",)) for a in assigned.values()).select(
+    """Up to three ports held by at least half of each cluster's members.
+
+    Profiles with equal baskets and measures are one weighted row throughout.
+    """
+    _, scored = _scored(spark, tables_dir, keys=("ports",))
+    return _union(notable_items(a, keys=("model",), weight_col="_n") for a in scored.values()).select(
         "model", "cluster", "rank", "port", "share"
     )
 

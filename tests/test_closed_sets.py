@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from portlens.operators import closed_sets
+from portlens.operators import closed_sets, set_counts
 from portlens.operators.itemsets import mine_itemsets, percent_min_count
 from portlens.plans import mining
 from portlens.plans.common import baskets
@@ -24,7 +24,7 @@ def plain_closed_sets(rows: list[set], least: int) -> dict[tuple, int]:
 
 @pytest.mark.parametrize("block", [1000, 7])
 def test_closed_sets_match_a_plain_search(spark, monkeypatch, block):
-    monkeypatch.setattr(closed_sets, "BLOCK", block)
+    monkeypatch.setattr(set_counts, "BLOCK", block)
     rng = random.Random(block)
     kits = [rng.sample(range(40), n) for n in (2, 3, 7, 12)]
     rows = [{str(p) for p in rng.choice(kits)[: rng.randint(0, 12)] + rng.sample(range(12), rng.randint(0, 3))} for _ in range(150)]

@@ -62,6 +62,14 @@ def test_wide_basket_and_order_independence(spark):
     assert sorted(map(tuple, shuffled.itemsets.collect())) == sorted(map(tuple, res.itemsets.collect()))
 
 
+def test_a_basket_with_thousands_of_frequent_items(spark):
+    # Made-up profiles: one tries all 3,000 ports, of which each other one scans two.
+    ports = [f"{i:05}" for i in range(3000)]
+    rows = [(ports,)] + [(ports[i : i + 2],) for i in range(0, 3000, 2)]
+    found = mine_itemsets(spark.createDataFrame(rows, "ports array<string>"), min_count=2, max_size=3).itemsets.collect()
+    assert sorted(r["items"] for r in found) == [b for b, in rows[1:]] and {r.support for r in found} == {2}
+
+
 def test_weighted_input(spark):
     df = spark.createDataFrame([(["1", "2"], 3), (["1"], 2), ([], 5)], "ports array<string>, weight bigint")
     res = mine_itemsets(df, min_percent=30, max_size=2, min_size=1, weight_col="weight")
