@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portlens.llm.columns import unused
-from portlens.operators.components import connected_components, follow
+from portlens.operators.components import connected_components, follow, shuffled
 from portlens.llm.contamination import split_words
 from portlens.session import materialize
 
@@ -167,7 +167,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     sketch = F.pandas_udf(sketch_texts, SKETCH)
     rows = materialize(docs.select(F.col(id_col).alias("id"), sketch(text_col).alias("s")).select("id", "s.*"))
     copies = materialize(rows.filter("copy is not null").groupBy("copy").agg(F.min("id").alias("text")))
-    texts = rows.filter("sketch is not null").join(copies, (rows["copy"] == copies["copy"]) & (rows["id"] == copies["text"])).select("id", "words", "sketch", "runs", "marks", "rests")
+    texts = rows.filter("sketch is not null").join(shuffled(copies), (rows["copy"] == copies["copy"]) & (rows["id"] == copies["text"])).select("id", "words", "sketch", "runs", "marks", "rests")
 
     single = F.transform("sketch", lambda entry, i: F.xxhash64(entry, i))
     sketched = F.slice("entries", 1, ENTRIES)
@@ -176,23 +176,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, id_col: str
     pairs = materialize(pairs_with_firsts(members, F.col("entries"), TURNS[:1]))
     # Only texts that share an entry with another one are looked at again.
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    words = materialize(texts.join(involved, "id").select("id", "words"))
-    members = members.join(words.select("id"), "id", "left_semi")
+    words = materialize(texts.join(shuffled(involved), "id").select("id", "words"))
+    members = members.join(shuffled(words.select("id")), "id", "left_semi")
 
     def join_linked(members: DataFrame, pairs: DataFrame) -> DataFrame:
         """``members`` with one root for all classes that the near ones of ``pairs`` link."""
         a, b = (words.select(F.col("id").alias(c), F.col("words").alias(f"{c}_words")) for c in "ab")
-        near = pairs.join(a, "a").join(b, "b").filter(is_near(similarity)("a_words", "b_words"))
+        near = shuffled(pairs).join(a, "a").join(shuffled(b), "b").filter(is_near(similarity)("a_words", "b_words"))
         roots = connected_components(near.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
         return materialize(follow(members, "root", roots).select(members.columns))
 
     members = join_linked(members, pairs)
     for turns in (TURNS[:1], TURNS[1:]):
-        more = materialize(pairs_with_firsts(members, double, turns).join(pairs, ["a", "b"], "left_anti"))
+        more = materialize(pairs_with_firsts(members, double, turns).join(shuffled(pairs), ["a", "b"], "left_anti"))
         members = join_linked(members, more)
         pairs = pairs.unionByName(more)
     members = join_linked(members, materialize(pairs_apart(members, similarity)))
-    found = rows.join(copies, "copy", "left").select("id", F.coalesce("text", "id").alias("class_id"))
+    found = rows.join(shuffled(copies), "copy", "left").select("id", F.coalesce("text", "id").alias("class_id"))
     classes = members.select(F.col("id").alias("node"), "root")
     return follow(found, "class_id", classes).select(F.col("id").alias(id_col), "class_id")
 
@@ -210,10 +210,10 @@ def pairs_with_firsts(members: DataFrame, keys: Column, turns: list[int]) -> Dat
     ids = F.array(*[F.col(f"first_{i}").bitwiseXOR(F.lit(turn)) for i, turn in enumerate(turns)])
     # The roots of the first texts are looked up once for a group, not once for each member.
     lookup = members.select(F.col("id").alias("first"), F.col("root").alias("first_root"))
-    leaders = led.select("key", F.explode(F.array_distinct(ids)).alias("first")).join(lookup, "first")
+    leaders = led.select("key", F.explode(F.array_distinct(ids)).alias("first")).join(shuffled(lookup), "first")
     leaders = leaders.groupBy("key").agg(F.collect_set(F.struct("first", "first_root")).alias("leaders"))
     apart = F.filter("leaders", lambda leader: leader["first_root"] != F.col("root"))
-    pairs = keyed.join(leaders, "key").select("id", "root", F.explode(apart).alias("leader")).select("id", "root", "leader.*")
+    pairs = keyed.join(shuffled(leaders), "key").select("id", "root", F.explode(apart).alias("leader")).select("id", "root", "leader.*")
     return pairs.select(
         F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b"),
         F.greatest("root", "first_root").alias("a_root"), F.least("root", "first_root").alias("b_root"),
@@ -228,12 +228,12 @@ def pairs_apart(members: DataFrame, least: float) -> DataFrame:
     """
     keyed = members.select("id", "root", "runs", "marks", F.explode("entries").alias("key"))
     mixed = keyed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    keyed = materialize(keyed.join(mixed, "key", "left_semi"))
+    keyed = materialize(keyed.join(shuffled(mixed), "key", "left_semi"))
     a, b = (keyed.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "root", "runs", "marks")]) for side in "ab")
     most = (F.col("a_runs") + F.col("b_runs")) * ((1 - least) / (1 + least)) + 0.001  # for rounding
     flipped = sum((F.bit_count(F.col("a_marks")[i].bitwiseXOR(F.col("b_marks")[i])) for i in range(MARKS)), F.lit(0))
     may_be_near = (F.abs(F.col("a_runs") - F.col("b_runs")) <= most) & (flipped <= most)
-    pairs = a.join(b, (a["key"] == b["key"]) & (F.col("a_root") > F.col("b_root")) & may_be_near)
+    pairs = a.join(shuffled(b), (a["key"] == b["key"]) & (F.col("a_root") > F.col("b_root")) & may_be_near)
     return pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), "a_root", "b_root").distinct()
 
 

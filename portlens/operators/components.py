@@ -23,9 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         step = materialize(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
         while True:
             further = step.select(F.col("node").alias("root"), F.col("root").alias("next"))
-            if step.join(further, "root", "left_semi").isEmpty():
+            if step.join(shuffled(further), "root", "left_semi").isEmpty():
                 break
-            step = materialize(step.join(further, "root", "left").select("node", F.coalesce("next", "root").alias("root")))
+            step = materialize(step.join(shuffled(further), "root", "left").select("node", F.coalesce("next", "root").alias("root")))
         steps.append(step)
         links = materialize(downward(follow(follow(links, "a", step), "b", step)))
     if not steps:
@@ -41,7 +41,16 @@ def downward(links: DataFrame) -> DataFrame:
     return links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """``table``, to be joined by a shuffle.
+
+    Spark judges a stored table by its compressed files.  One that looks small enough
+    to be sent to all executors can be many times as large in the driver's memory.
+    """
+    return table.hint("merge")
+
+
 def follow(rows: DataFrame, column: str, step: DataFrame) -> DataFrame:
     """``rows`` with the nodes in ``column`` replaced by their roots in ``step``."""
     found = step.select(F.col("node").alias(column), F.col("root").alias("root_found"))
-    return rows.join(found, column, "left").withColumn(column, F.coalesce("root_found", column)).drop("root_found")
+    return rows.join(shuffled(found), column, "left").withColumn(column, F.coalesce("root_found", column)).drop("root_found")

@@ -162,3 +162,8 @@ def test_mix_moves_shortages_to_siblings_first(spark):
     assert sums[("en", "b")] == 100
     assert abs(sums[("en", "a")] - 412) <= 2 and abs(sums[("de", None)] - 512) <= 2
     assert mixing.mix_to_weights(docs.limit(0), levels, [{}, {}]).count() == 0
+
+
+def test_tables_of_all_documents_stay_out_of_the_drivers_memory(docs):
+    found = order_minhash.near_duplicate_classes(docs)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
