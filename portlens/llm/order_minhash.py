@@ -249,4 +249,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     keyed = docs.withColumn(key, F.coalesce(F.col(id_col).cast("long"), of_text))
     classes = near_duplicate_classes(keyed, id_col=key, text_col=text_col, **options)
     firsts = classes.filter(F.col(key) == F.col("class_id")).select(key).distinct()
-    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).select(docs.columns)
+    return keyed.join(shuffled(firsts), key, "left_semi").dropDuplicates([key]).select(docs.columns)

@@ -165,5 +165,5 @@ def test_mix_moves_shortages_to_siblings_first(spark):
 
 
 def test_tables_of_all_documents_stay_out_of_the_drivers_memory(docs):
-    found = order_minhash.near_duplicate_classes(docs)
-    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    for found in (order_minhash.near_duplicate_classes(docs), order_minhash.drop_near_duplicates(docs)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
