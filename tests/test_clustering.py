@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from portlens.operators import clustering
 from portlens.operators.clustering import (
     Centres, assign, attach, nearest_centre, prepare, score_patterns, with_positions,
 )
@@ -104,6 +105,27 @@ def test_fit_with_one_optimum_recovers_distinct_vectors(profiles):
     assert sizes == groups
 
 
+def test_large_fits_group_equal_profiles(profiles, monkeypatch):
+    feats = ["Packets_B10"] + ["Port" + p for p in VOCAB]
+    prepared = prepare(profiles, feats)
+    keys = prepared.groupBy("_hp", "_num").agg(F.count("*").cast("double").alias("_w")).cache()
+    counts = {str(r[:2]): r["_w"] for r in keys.collect()}
+    monkeypatch.setattr(clustering, "FIT_ROWS", 60)
+    monkeypatch.setattr(clustering, "TASK_ROWS", 20)
+    rows = clustering.fit_rows(prepared, keys, "_w")
+    assert rows.rdd.getNumPartitions() == -(-(60 + len(counts)) // 20)
+    groups = {}
+    for r in rows.collect():
+        groups.setdefault(str(r[:2]), []).append(r["weight"])
+    share = -(-sum(counts.values()) // 60)
+    assert {key: len(weights) for key, weights in groups.items()} == {key: -(-n // share) for key, n in counts.items()}
+    assert {key: sum(weights) for key, weights in groups.items()} == pytest.approx(counts)
+    fit = fit_clusters(profiles, VOCAB, ("Packets_B10",), k=6, seed=123)
+    members = fit.assigned.groupBy("cluster").agg(F.count("*").alias("n"), F.avg(F.col("_num")[0]).alias("bucket"))
+    for r in fit.centers.join(members, "cluster").collect():
+        assert r["size"] == r["n"] and r["center"][0] == pytest.approx(r["bucket"])
+
+
 def test_relabel_by_size(spark):
     from portlens.operators.clustering import relabel_by_size
 
