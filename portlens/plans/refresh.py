@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portlens.functions.columns import session_day
-from portlens.operators.clustering import Centres, assign_prepared, centres_from_rows, centroids, feature_vector, prepare
+from portlens.operators.clustering import Centres, assign_prepared, centres_from_rows, centroids, feature_vector, fit_rows, prepare
 from portlens.operators.decision_tree import explain_groups
 from portlens.plans.clustering import DEFAULT_SEED
 from portlens.plans.common import baskets
@@ -52,8 +52,8 @@ def _fit(rows: DataFrame, keys: DataFrame, saved: Centres, seed: int, rounds: in
     few = keys.select(vector).limit(k + 1).collect()
     if len(few) <= k:
         return centres_from_rows(features, dict(enumerate(sorted(r.vector for r in few))))
-    # MLlib's first centres ignore weights, so it gets the profiles themselves.
-    model = KMeans(k=k, seed=seed).fit(rows.select(array_to_vector(feature_vector(features)).alias("features")))
+    vectors = fit_rows(rows, keys, "train").select(array_to_vector(feature_vector(features)).alias("features"), "weight")
+    model = KMeans(k=k, seed=seed, weightCol="weight").fit(vectors)
     fitted = with_farthest(keys, features, [list(map(float, c)) for c in model.clusterCenters()], k)
     if mean_cost(keys, fitted, "train") <= mean_cost(keys, saved, "train"):
         return fitted
