@@ -23,12 +23,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import groupby
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portlens.functions.columns import bucketize
+from portlens.operators.items import indicators
 
 PORT_PREFIX = "Port"
 BUCKET_FEATURE = "Packets_B10"
@@ -144,8 +146,15 @@ def prepared_columns(features: list[str]) -> list[Column]:
 
 def feature_vector(features: list[str]) -> Column:
     """The dense feature array (array<double>) of a prepared row."""
-    cols = prepared_columns(features)
-    return F.array(*cols) if cols else F.array().cast("array<double>")
+    parts, seen = [F.array().cast("array<double>")], 0
+    for ports, run in groupby(features, is_indicator):
+        names = list(run)
+        if ports:
+            parts.append(indicators("_hp", [f[len(PORT_PREFIX):] for f in names], "double"))
+        else:
+            parts.append(F.slice("_num", seen + 1, len(names)))
+            seen += len(names)
+    return F.concat(*parts)
 
 
 def fit_rows(prepared: DataFrame, keys: DataFrame, weight_col: str) -> DataFrame:

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,10 +107,19 @@ def containing(baskets: DataFrame, items: Sequence[str], items_col: str = "ports
 def indicators(items: str | F.Column, vocab: Sequence[str], dtype: str = "int") -> F.Column:
     """Array of 0/1 membership flags, one per vocabulary item in order.
 
-    Pass the row's items already cut to the vocabulary (``in_order_subset``,
-    in a previous ``select``) so each test scans a handful of items.
+    A batch of rows is looked up in the vocabulary at once.  One ``array_contains``
+    per item would make a method too long for the JVM to compile.
     """
-    col = F.col(items) if isinstance(items, str) else items
     if not vocab:
         return F.array().cast(f"array<{dtype}>")
-    return F.array(*[F.array_contains(col, v).cast(dtype) for v in vocab])
+    vocab, number = list(vocab), np.dtype({"int": "int32", "double": "float64"}[dtype])
+
+    @F.arrow_udf(f"array<{dtype}>")
+    def flags(sets: pa.Array) -> pa.Array:
+        held = pc.index_in(sets.flatten(), pa.array(vocab, sets.type.value_type))
+        rows, known = pc.list_parent_indices(sets).to_numpy(zero_copy_only=False), held.is_valid().to_numpy(zero_copy_only=False)
+        out = np.zeros((len(sets), len(vocab)), number)
+        out[rows[known], held.drop_null().to_numpy()] = 1
+        return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * len(vocab), out.ravel())
+
+    return flags(items)

@@ -31,8 +31,7 @@ def port_indicators(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFr
     """0/1 indicator per top-k port (rank order) for every profile."""
     b = materialize(baskets(spark, tables_dir))
     _, vocab = port_vocabulary(b, k)
-    cut = b.select("id", in_order_subset("ports", vocab).alias("ports"))
-    return cut.select("id", indicators("ports", vocab, "int").alias("indicators"))
+    return b.select("id", indicators("ports", vocab, "int").alias("indicators"))
 
 
 PORT_INDICATORS_SQL = f"""
@@ -51,10 +50,9 @@ def feature_vectors(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFr
     """
     b = materialize(baskets(spark, tables_dir, "Packets"))
     _, vocab = port_vocabulary(b, k)
-    cut = b.select("id", bucketize("Packets").cast("double").alias("bucket"),
-                   in_order_subset("ports", vocab).alias("ports")).where(F.col("bucket").isNotNull())
+    known = b.select("id", bucketize("Packets").cast("double").alias("bucket"), "ports").where(F.col("bucket").isNotNull())
     vec = F.concat(F.array("bucket"), indicators("ports", vocab, "double"))
-    return cut.select("id", vec.alias("features"))
+    return known.select("id", vec.alias("features"))
 
 
 FEATURE_VECTORS_SQL = f"""
