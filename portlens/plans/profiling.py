@@ -3,6 +3,8 @@ buckets and histogram, validation, de-duplication and roll-ups."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from portlens.session import materialize, run_dir
 from portlens.sources.sinks import write_table
 from portlens.sources.tables import distinct_profiles, profile_baskets
 
+#: Profiles of one task where addresses are summarised.
+TASK_PROFILES = 250_000
+
 NUMERIC_COLUMNS = ["lifetime", "numports", "Packets", "Bytes", "MinUniqueDests"]
 
 # The four measure pairs checked for correlation before clustering.
@@ -224,7 +229,10 @@ DEDUPE_PROFILES_SQL = "SELECT DISTINCT * FROM scanner_profiles"
 
 def scanner_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per scanner address over all its sessions."""
-    b = profile_baskets(profiles(spark, tables_dir), "src_ip", "first_seen", "last_seen", "Packets", "mirai")
+    rows = profiles(spark, tables_dir)
+    # Tasks of a bounded number of profiles, since each keeps the addresses and ports of its own in memory.
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / TASK_PROFILES))
+    b = profile_baskets(rows.repartition(tasks, "id"), "src_ip", "first_seen", "last_seen", "Packets", "mirai")
     return scanner_rollup(b)
 
 

@@ -31,3 +31,10 @@ def test_numeric_summary_reads_only_numeric_columns(spark):
 def test_no_python_evaluation(spark, job):
     plan = plan_text(job(spark, data_dir("sf0.001")))
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_addresses_are_summarised_in_tasks_of_a_bounded_number_of_profiles(spark, monkeypatch):
+    tables = data_dir("sf0.001")
+    monkeypatch.setattr(profiling, "TASK_PROFILES", 20)
+    tasks = -(-spark.read.parquet(f"{tables}/scanner_profiles.parquet").count() // 20)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_text(profiling.scanner_rollup_job(spark, tables))
