@@ -59,15 +59,22 @@ def _followers(keys: DataFrame, sequences: DataFrame, min_count: int) -> DataFra
                 width = int(place.max()) + 2
                 # All places by item, key and order: the next one of an item is found by bisection.
                 known = np.sort((number * n + np.repeat(np.arange(n), sizes)) * width + place + 1)
+                # First and last places by item and key, for keys without the item none that can follow or be followed.
+                held, ends = known // width, known % width
+                new = np.flatnonzero(np.diff(held, prepend=-1))
+                shape = (max(number.max(), asked.max()) + 1, n)
+                first, last = np.full(shape, width), np.zeros(shape, np.int64)
+                first.flat[held[new]], last.flat[held[new]] = ends[new], ends[np.append(new[1:], len(held)) - 1]
                 step, support = max(1, CELLS // n), []
                 for part in np.split(asked, range(step, len(asked), step)):
-                    reached, follows = np.zeros((n, len(part)), np.int64), np.ones((n, len(part)), bool)
-                    for item in part.T:
-                        base = (item[None, :] * n + np.arange(n)[:, None]) * width
+                    # Sequences that differ in their last item only are followed together up to it.
+                    starts, start = np.unique(part[:, :-1], axis=0, return_inverse=True)
+                    reached = first[starts[:, 0]]
+                    for item in starts.T[1:]:
+                        base = (item[:, None] * n + np.arange(n)) * width
                         found = known[np.minimum(np.searchsorted(known, base + reached, side="right"), len(known) - 1)] - base
-                        follows &= (found > reached) & (found < width)
-                        reached = np.where(follows, found, width - 1)
-                    support.append(follows.sum(axis=0))
+                        reached = np.where((found > reached) & (found < width), found, width)
+                    support.append((reached[start.ravel()] < last[part[:, -1]]).sum(axis=1))
                 support = np.concatenate(support)
                 yield pd.DataFrame({"sequence": list(asked[support > 0].astype(np.int32)), "support": support[support > 0]})
 
@@ -91,7 +98,9 @@ def frequent_sequences(rows: DataFrame, key: str, order: list[str], items_col: s
     The frequent items pass through the driver: at most 100 / ``min_percent`` times the
     mean number of items of a key.
     """
-    rows = materialize(rows.select(F.col(key).alias("key"), F.struct(*order).alias("at"), F.col(items_col).alias("items")))
+    # Numbers in the order of all rows: they are compared and aggregated faster than the columns they stand for.
+    placed = rows.orderBy(*order).withColumn("at", F.monotonically_increasing_id())
+    rows = materialize(placed.select(F.col(key).alias("key"), "at", F.col(items_col).alias("items")))
     min_count = percent_min_count(rows.agg(F.count_distinct("key")).first()[0], min_percent)
     ends = materialize(rows.select("key", "at", F.explode("items").alias("item")).groupBy("key", "item").agg(F.min("at").alias("first"), F.max("at").alias("last")))
     items = sorted(r.item for r in ends.groupBy("item").count().where(F.col("count") >= min_count).collect())

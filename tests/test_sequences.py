@@ -46,6 +46,14 @@ def test_no_sequences_without_sessions(spark):
         assert sequences.frequent_sequences(spark.createDataFrame(rows, "src string, t int, ports array<string>"), "src", ["t"]).count() == 0
 
 
+def test_places_are_numbers_whatever_orders_the_rows(spark, monkeypatch):
+    written, write = [], sequences.materialize
+    monkeypatch.setattr(sequences, "materialize", lambda table: written.append(dict(table.dtypes)) or write(table))
+    rows = spark.createDataFrame([("a", "x", 1, ["22"]), ("a", "x", 2, ["23"])], "src string, t string, id int, ports array<string>")
+    assert [tuple(r) for r in sequences.frequent_sequences(rows, "src", ["t", "id"]).collect()] == [(["22", "23"], 1)]
+    assert {kind for table in written for name, kind in table.items() if name in ("at", "first", "last")} == {"bigint"}
+
+
 def test_port_sequences_of_odd_profiles(spark):
     tables = data_dir("odd")
     places: dict[str, dict[str, list[int]]] = {}
