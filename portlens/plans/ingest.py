@@ -47,7 +47,7 @@ def load_profile_csv(spark: SparkSession, csv_path: str, tables_dir: str) -> Dat
             raise
     # Days of any size make files of similar size.
     rows = rows.withColumn("day", session_day("first_seen")).hint("rebalance", "day")
-    rows.write.mode("append").partitionBy("day").parquet(path)
+    rows.write.mode("append").option("compression", "zstd").partitionBy("day").parquet(path)
     return spark.read.parquet(path)
 
 

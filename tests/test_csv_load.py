@@ -39,6 +39,7 @@ def test_files_of_two_column_orders_load_once(spark, scratch_dir):
         for _ in range(2):
             loaded = ingest.load_profile_csv(spark, csv, tables)
             assert loaded.count() == 5
+        assert all(f.endswith(".zstd.parquet") for f in loaded.inputFiles())
         rows = {r.id: r for r in loaded.selectExpr("*", "unix_micros(first_seen) % 86400000000 AS at").collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
