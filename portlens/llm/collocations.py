@@ -74,10 +74,13 @@ def frequent_phrases(docs: DataFrame, group: Column, text: Column, longest: int,
         pairs = kept if len(words) == 2 else pairs
         # The pair that ends the longer phrase begins at the last word of the shorter one.
         ahead = pairs.select("piece", (F.col("at") - len(words) + 1).alias("at"), F.col("w2").alias(f"w{len(words) + 1}"))
-        places, words = materialize(kept.join(ahead, ["piece", "at"])), [*words, f"w{len(words) + 1}"]
-        if kept is not pairs:
-            discard(kept)
-    discard(places)
+        places, words = kept.join(ahead, ["piece", "at"]), [*words, f"w{len(words) + 1}"]
+        # The longest phrases are only counted, so a list of their places is never written.
+        if len(words) < longest:
+            places = materialize(places)
+            if kept is not pairs:
+                discard(kept)
+    discard(kept if len(words) > 2 else places)
     return spelled(found, frequent), counts.groupBy("group").agg(F.sum("f").alias("n"))
 
 

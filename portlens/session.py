@@ -65,7 +65,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), "portlens-tables", uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     scopes = getattr(_scopes, "stack", None)
     if scopes:
         scopes[-1].append(path)

@@ -171,3 +171,12 @@ def test_collocations_match_plain_counts(spark, monkeypatch, most_rows):
     found = collocations.find_collocations(docs, F.col("lang"), least=5, top=40).collect()
     assert sorted(map(tuple, found)) == plain_collocations(rows, 4, 5, 40)
     assert collocations.find_collocations(docs.limit(0), F.col("lang")).count() == 0
+
+
+def test_places_of_the_longest_phrases_are_not_written(spark, monkeypatch):
+    written, write = [], collocations.materialize
+    monkeypatch.setattr(collocations, "materialize", lambda table: written.append(set(table.columns)) or write(table))
+    docs = spark.createDataFrame([("en", "one two three")] * 3, "lang string, text string")
+    phrases, _ = collocations.frequent_phrases(docs, F.col("lang"), F.col("text"), 3, 2)
+    assert {" ".join(r.words): r.f for r in phrases.collect()}["one two three"] == 3
+    assert {"piece", "w2"} <= set().union(*written) and not any({"piece", "w3"} <= columns for columns in written)
