@@ -1,10 +1,11 @@
 """Phrases whose words belong together, mined by joins of occurrence relations.
 
 Texts are cut into pieces at punctuation.  A relation lists every place where a
-phrase of one length occurs, as piece, position and words.  Relations are
-written sorted.  They begin with pairs of neighbours; a phrase grows by one
-word where a pair begins at its last word, in a join by piece and position.  After each length the
-places are counted by phrase, and only those of frequent phrases go on.
+phrase of one length occurs, as piece, position and words.  They begin with
+pairs of neighbours.  A relation is sorted by piece and position and merged
+with itself: a phrase grows by one word where the next position begins a phrase
+too.  After each length the places are counted by phrase, and only those of
+frequent phrases go on.
 
 Equal pieces are kept once with their number, so that copies of a text or a
 line that stands in a third of all documents cost one row.
@@ -50,6 +51,17 @@ def neighbours(pieces: DataFrame, frequent: DataFrame) -> DataFrame:
     return pairs.select("piece", "at", "w1", "w2", "copies")
 
 
+def grown(places: DataFrame, words: list[str]) -> DataFrame:
+    """The places of phrases one word longer: those whose next place in the piece is one word on.
+
+    Both places hold frequent phrases, and every part of a frequent phrase is frequent, so none
+    is lost.  The relation is shuffled and sorted once; a join with itself would take it twice.
+    """
+    ahead = F.lead(F.struct("at", F.col(words[-1]).alias("word"))).over(Window.partitionBy("piece").orderBy("at"))
+    both = places.select("piece", "at", *words, "copies", ahead.alias("ahead")).filter(F.col("ahead.at") == F.col("at") + 1)
+    return both.select("piece", "at", *words, F.col("ahead.word").alias(f"w{len(words) + 1}"), "copies")
+
+
 def count_phrases(places: DataFrame, words: list[str], least: int) -> DataFrame:
     """``f``, the number of places, of each phrase with ``least`` or more."""
     return materialize(places.groupBy(*words).agg(F.sum("copies").alias("f")).filter(F.col("f") >= least))
@@ -63,24 +75,19 @@ def frequent_phrases(docs: DataFrame, group: Column, text: Column, longest: int,
     # Frequent words have small numbers, which take little room in the relations.
     frequent = materialize(global_rank(counts.filter(F.col("f") >= least), [F.desc("f"), F.col("group"), F.col("word")], "number"))
     found, words = [frequent.select(F.col("number").alias("w1"), "f")], ["w1", "w2"]
-    places = materialize(neighbours(pieces, small_side(frequent)))
+    places = written = materialize(neighbours(pieces, small_side(frequent)))
     discard(pieces)
     while True:
         found.append(count_phrases(places, words, least))
         if len(words) == longest:
             break
-        kept = materialize(places.join(small_side(found[-1]), words, "left_semi").sortWithinPartitions("piece", "at"))
-        discard(places)
-        pairs = kept if len(words) == 2 else pairs
-        # The pair that ends the longer phrase begins at the last word of the shorter one.
-        ahead = pairs.select("piece", (F.col("at") - len(words) + 1).alias("at"), F.col("w2").alias(f"w{len(words) + 1}"))
-        places, words = kept.join(ahead, ["piece", "at"]), [*words, f"w{len(words) + 1}"]
+        places, words = grown(places.join(small_side(found[-1]), words, "left_semi"), words), [*words, f"w{len(words) + 1}"]
         # The longest phrases are only counted, so a list of their places is never written.
         if len(words) < longest:
             places = materialize(places)
-            if kept is not pairs:
-                discard(kept)
-    discard(kept if len(words) > 2 else places)
+            discard(written)
+            written = places
+    discard(written)
     return spelled(found, frequent), counts.groupBy("group").agg(F.sum("f").alias("n"))
 
 

@@ -180,3 +180,16 @@ def test_places_of_the_longest_phrases_are_not_written(spark, monkeypatch):
     phrases, _ = collocations.frequent_phrases(docs, F.col("lang"), F.col("text"), 3, 2)
     assert {" ".join(r.words): r.f for r in phrases.collect()}["one two three"] == 3
     assert {"piece", "w2"} <= set().union(*written) and not any({"piece", "w3"} <= columns for columns in written)
+
+
+def test_places_of_pairs_are_written_once_and_shuffled_once_to_grow(spark, monkeypatch):
+    written, write = [], collocations.materialize
+    monkeypatch.setattr(collocations, "materialize", lambda table: written.append((set(table.columns), table._jdf.queryExecution().toString())) or write(table))
+    docs = spark.createDataFrame([("en", "one two three four")] * 3, "lang string, text string")
+    phrases, _ = collocations.frequent_phrases(docs, F.col("lang"), F.col("text"), 4, 2)
+    assert {" ".join(r.words): r.f for r in phrases.collect()}["one two three four"] == 3
+    assert [sorted(columns) for columns, _ in written if "piece" in columns and "at" in columns] == [
+        ["at", "copies", "piece", "w1", "w2"], ["at", "copies", "piece", "w1", "w2", "w3"],
+    ]
+    grown = next(plan for columns, plan in written if {"piece", "w3"} <= columns)
+    assert grown.split("== Physical Plan ==")[1].count("Exchange hashpartitioning") == 1
