@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import threading
 
 from pyspark.sql import functions as F
 
@@ -70,6 +71,18 @@ def test_compare_feature_sets_laws(spark):
     assert rows["ports_only"].profiles >= rows["bucketed"].profiles >= rows["raw_numeric"].profiles
 
 
+def test_feature_sets_are_fitted_side_by_side(spark, monkeypatch):
+    together, fit = threading.Barrier(3, timeout=60), clustering.fit_clusters
+
+    def fit_with_the_others(*args):
+        together.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(clustering, "fit_clusters", fit_with_the_others)
+    rows = clustering.compare_feature_sets(spark, data_dir("sf0.001"), k=3).collect()
+    assert [r.variant for r in rows] == ["raw_numeric", "bucketed", "ports_only"]
+
+
 def test_ports_label_report_outputs(spark, scratch_dir):
     tables = data_dir("sf0.001")
     report = clustering.cluster_ports_label_report(spark, tables, k=12, out_dir=scratch_dir).collect()
