@@ -7,10 +7,13 @@ scheme of Agrawal and Srikant (1994), re-expressed as DataFrame aggregations:
    aggregation, so a set held by a third of all rows costs one row per task);
 2. item supports are summed and the infrequent items are removed from every
    set with ``array_intersect``, then sets are re-collapsed;
-3. the frequent sets of each size are counted with every later item over
-   chunks of sets (see ``set_counts``), so no basket lists its pairs or
-   triples, however many frequent items it holds;
-4. only sets that were frequent at size s extend to size s+1.
+3. items are numbered by support.  Of the ``COMMON`` most frequent ones, the
+   frequent sets of each size are counted with every later item over chunks of
+   sets (see ``set_counts``), so no basket lists its pairs or triples, however
+   many frequent items it holds;
+4. sets with a rarer item are counted where the baskets with their rarest item
+   meet: these are few, and no count has to be summed over tasks;
+5. only sets that were frequent at size s extend to size s+1.
 
 Unlike FP-growth this keeps the stated size bound: thousands of rows sharing
 forty items would otherwise imply 2^40 frequent sets.
@@ -25,10 +28,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portlens.operators.set_counts import basket_chunks, block_of, count_with_items
+from portlens.operators.set_counts import basket_chunks, block_of, count_with_items, sets_with_rare_items
 from portlens.session import materialize
 
 ITEMSET_SCHEMA = "items array<string>, size int, support bigint"
+#: The most frequent items, whose sets are counted over chunks of all baskets.
+COMMON = 200
 
 
 def percent_min_count(n: int, percent: float = 1.0) -> int:
@@ -74,20 +79,26 @@ def trim_to(weighted: DataFrame, keep_items: DataFrame, min_len: int) -> DataFra
 class MiningResult:
     """Frequent itemsets plus what they were measured against.
 
-    ``itemsets``: items (text order), size, support.  ``supports``: every
-    frequent single item with its support (``n_frequent`` rows).  ``n``:
-    number of entities.  ``min_count``: the support threshold used.
+    ``by_support``: items (by single-item support descending, then text), size,
+    support.  ``supports``: every frequent single item with its support
+    (``n_frequent`` rows).  ``n``: number of entities.  ``min_count``: the
+    support threshold used.
     """
 
-    itemsets: DataFrame
+    by_support: DataFrame
     supports: DataFrame
     n_frequent: int
     n: int
     min_count: int
 
+    @property
+    def itemsets(self) -> DataFrame:
+        """Itemsets with items in text order."""
+        return self.by_support.withColumn("items", F.sort_array("items"))
+
     def ordered(self) -> DataFrame:
         """Itemsets with items ordered by single-item support, then text."""
-        return order_by_support(self.itemsets, self.supports)
+        return self.by_support
 
 
 def mine_itemsets(baskets: DataFrame, min_count: int | None = None, min_percent: float | None = None,
@@ -115,19 +126,27 @@ def mine_itemsets(baskets: DataFrame, min_count: int | None = None, min_percent:
             supports.select(F.array("item").alias("items"), F.lit(1).alias("size"), "support")
         )
     if max_size >= 2 and n_frequent >= 2:
-        names = [r["item"] for r in supports.select("item").orderBy("item").collect()]
-        chunks = basket_chunks(trim_to(weighted, supports, 2), names)
-        found = spark.range(len(names)).select(F.col("id").alias("up"), F.col("id").cast("int").alias("core"))
-        found, n_sets = found.select("*", F.array("core").alias("items")), len(names)
+        names = [r["item"] for r in supports.orderBy(F.desc("support"), "item").collect()]
+        trimmed, common = trim_to(weighted, supports, 2), names[:COMMON]
+        if len(names) > len(common):
+            trimmed = materialize(trimmed)
+            levels += [
+                sets_with_rare_items(trimmed, names, len(common), size, max(1, min_count)).select("items", F.lit(size).alias("size"), "support")
+                for size in range(max(2, min_size), max_size + 1)
+            ]
+            trimmed = trim_to(trimmed, supports.orderBy(F.desc("support"), "item").limit(len(common)), 2)
+        chunks = basket_chunks(trimmed, common)
+        found = spark.range(len(common)).select(F.col("id").alias("up"), F.col("id").cast("int").alias("core"))
+        found, n_sets = found.select("*", F.array("core").alias("items")), len(common)
         for size in range(2, max_size + 1):
-            counts = count_with_items(chunks, found.select("*", block_of(n_sets, "up")), len(names))
+            counts = count_with_items(chunks, found.select("*", block_of(n_sets, "up")), len(common))
             counts = counts.where((F.col("item") > F.col("core")) & (F.col("n") >= min_count))
             found = materialize(counts.join(found.select("up", F.col("items").alias("before")), "up").select(
                 F.monotonically_increasing_id().alias("up"), F.col("item").alias("core"),
                 F.concat("before", F.array("item")).alias("items"), F.col("n").alias("support"),
             ))
             if size >= min_size:
-                items = F.transform("items", lambda i: F.get(F.lit(names), i))
+                items = F.transform("items", lambda i: F.get(F.lit(common), i))
                 levels.append(found.select(items.alias("items"), F.lit(size).alias("size"), "support"))
             n_sets = found.count()
             if n_sets == 0:
@@ -143,23 +162,6 @@ def mine_itemsets(baskets: DataFrame, min_count: int | None = None, min_percent:
     return MiningResult(out, supports, n_frequent, n, min_count)
 
 
-def order_by_support(itemsets: DataFrame, supports: DataFrame) -> DataFrame:
-    """Reorder each set's items by single-item support descending, then text.
-
-    ``supports`` is (item, support) for at least every item in the sets.
-    The sets are few (only frequent ones), so the explode/regroup is cheap.
-    """
-    keyed = itemsets.select("*", F.posexplode("items").alias("_pos", "item"))
-    sup = supports.select("item", F.col("support").alias("_item_support"))
-    joined = keyed.join(sup, "item")
-    other = [c for c in itemsets.columns if c != "items"]
-    regrouped = joined.groupBy("items", *other).agg(
-        F.array_sort(F.collect_list(F.struct(F.negative("_item_support").alias("k"),
-                                             F.col("item").alias("item")))).alias("_ordered")
-    )
-    return regrouped.select(F.col("_ordered.item").alias("items"), *other)
-
-
 def association_rules(itemsets: DataFrame, n: int, min_confidence: float = 0.8) -> DataFrame:
     """Single-consequent rules A -> c from frequent sets of size >= 2.
 

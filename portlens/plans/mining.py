@@ -178,8 +178,11 @@ def mine_port_sets(spark: SparkSession, tables_dir: str, min_count: int = MINE_M
     rows read back from the written folders.
     """
     path = run_dir(spark, "mine_port_sets", out_dir)
+    # Many scanners send the same list of ports, so each list is split once.
+    lists = distinct_profiles(profiles(spark, tables_dir), "ports_scanned_str").groupBy("ports_scanned_str")
+    found = lists.agg(F.count("*").alias("weight")).select(basket("ports_scanned_str").alias("ports"), "weight")
     with scratch_tables(spark):
-        res = mine_itemsets(baskets(spark, tables_dir), min_count=min_count, max_size=3, min_size=2)
+        res = mine_itemsets(found, min_count=min_count, max_size=3, min_size=2, weight_col="weight")
         write_itemsets(res.ordered().select("items", "size", "support"), path)
     return spark.read.parquet(os.path.join(path, "pairs")).unionByName(
         spark.read.parquet(os.path.join(path, "triples"))

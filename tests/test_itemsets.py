@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from itertools import combinations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from portlens.operators import itemsets
 from portlens.operators.itemsets import grouped_frequent_pairs, mine_itemsets, pair_counts
 
 ITEMS = ["1", "2", "3", "4", "5", "6", "023", "80"]
@@ -87,3 +89,25 @@ def test_pair_counts_and_groups(spark):
     )
     res = {(r.day, tuple(r["items"])): r.support for r in grouped_frequent_pairs(g, "day", 50).collect()}
     assert res == {(1, ("a", "b")): 2, (2, ("a", "c")): 1, (2, ("b", "c")): 1}
+
+
+def test_sets_with_rare_items_equal_brute_force(spark, monkeypatch):
+    # Made-up profiles of up to nine of twelve ports; only the two most scanned ports count as common.
+    monkeypatch.setattr(itemsets, "COMMON", 2)
+    chance = random.Random(5)
+    rows = [(sorted(chance.sample([f"{i}" for i in range(12)], chance.randint(0, 9))),) for _ in range(60)]
+    expected = brute_force([b for b, in rows], 9, 4)
+    found = mine_itemsets(spark.createDataFrame(rows, "ports array<string>"), min_count=9, max_size=4, min_size=1)
+    got = [(tuple(r["items"]), r["support"]) for r in found.itemsets.collect()]
+    assert len(got) == len(expected) and dict(got) == expected and max(map(len, expected)) == 4
+    for r in found.ordered().collect():
+        assert r["items"] == sorted(r["items"], key=lambda port: (-expected[port,], port))
+
+
+def test_found_sets_are_not_shuffled(spark):
+    # Made-up profiles: ten scan the same 250 ports, which makes 2,573,000 sets of three.
+    rows = [([f"{i:03}" for i in range(250)],)] * 10
+    found = mine_itemsets(spark.createDataFrame(rows, "ports array<string>"), min_count=10, min_size=3).ordered()
+    # Only the baskets travel, once.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert found.distinct().count() == 250 * 249 * 248 // 6
